@@ -43,7 +43,7 @@ def coverage_status_col(coverage: Column, min_cov: float = MIN_COVERAGE) -> Colu
 
 def coverage_status(summaries: DataFrame, min_cov: float = MIN_COVERAGE) -> DataFrame:
     """Archived QC status and warning tag per distinct (run_name, id)."""
-    rows = summaries.select("run_name", "id", "estimated_coverage", "scaffolds_over_500bp").distinct()
+    rows = newest_per_run_id(summaries.select("run_name", "id", "landed_at", "estimated_coverage", "scaffolds_over_500bp"))
     cov = to_double("estimated_coverage")
     contigs = to_bigint("scaffolds_over_500bp")
     rows = rows.select("run_name", "id", cov.alias("coverage"), contigs.alias("contigs"))
@@ -56,7 +56,7 @@ def coverage_status(summaries: DataFrame, min_cov: float = MIN_COVERAGE) -> Data
         "contigs",
         coverage_status_col(F.col("coverage"), min_cov).alias("status"),
         F.concat_ws(";", low, many).alias("qc_tag"),
-    ).dropDuplicates(["run_name", "id"])
+    )
 
 
 def latest_per_specimen(summaries: DataFrame) -> DataFrame:
@@ -69,6 +69,18 @@ def latest_per_specimen(summaries: DataFrame) -> DataFrame:
     return df.groupBy("wgs_id").agg(F.max_by(F.struct(*cols), order).alias("r")).select("wgs_id", "r.*")
 
 
+def newest_per_run_id(summaries: DataFrame) -> DataFrame:
+    """One summary row per (run_name, id): the newest landed one (then the greatest
+    remaining fields, so the choice is deterministic). Re-landed rows of a sample can
+    differ; the newest replaces the older, as in the QC store."""
+    cols = [c for c in summaries.columns if c not in ("run_name", "id")]
+    rest = [c for c in cols if c != "landed_at"]
+    order = F.struct("landed_at", *rest)
+    return summaries.groupBy("run_name", "id").agg(F.max_by(F.struct(*cols), order).alias("r")).select(
+        "run_name", "id", "r.*"
+    )
+
+
 def typed_summary(summaries: DataFrame) -> DataFrame:
     """Typed, flagged form of each landed summary row (rows kept one for one)."""
     bl = G.list_or_sentinel("beta_lactam_genes")
@@ -95,7 +107,7 @@ def typed_summary(summaries: DataFrame) -> DataFrame:
 
 def carbapenemase_flags(summaries: DataFrame) -> DataFrame:
     """KPC/NDM/VIM/IMP presence per distinct (run_name, id) from the beta-lactam list."""
-    rows = summaries.select("run_name", "id", "beta_lactam_genes").dropDuplicates(["run_name", "id"])
+    rows = newest_per_run_id(summaries.select("run_name", "id", "landed_at", "beta_lactam_genes"))
     bl = G.list_or_sentinel("beta_lactam_genes")
     return rows.select(
         "run_name", "id", *[G.detected(G.prefix_flag(bl, fam)).alias(fam) for fam in G.PREFIX_FAMILIES]
@@ -104,7 +116,7 @@ def carbapenemase_flags(summaries: DataFrame) -> DataFrame:
 
 def sample_gene_rows(summaries: DataFrame) -> DataFrame:
     """One row per gene item of each summary row's two lists (trimmed, empties dropped)."""
-    rows = summaries.select("run_name", "id", "beta_lactam_genes", "other_ar_genes").distinct()
+    rows = newest_per_run_id(summaries.select("run_name", "id", "landed_at", "beta_lactam_genes", "other_ar_genes"))
     lists = rows.select(
         "run_name",
         "id",
@@ -128,7 +140,7 @@ def sample_gene_rows(summaries: DataFrame) -> DataFrame:
 
 
 def sequence_type_labels(summaries: DataFrame) -> DataFrame:
-    rows = summaries.select("run_name", "id", "mlst_1").dropDuplicates(["run_name", "id"])
+    rows = newest_per_run_id(summaries.select("run_name", "id", "landed_at", "mlst_1"))
     m = na_null("mlst_1")
     label = F.when(m.startswith("ST"), m).when(m.rlike("^[0-9]+$"), F.concat(F.lit("ST"), m))
     return rows.select("run_name", "id", m.alias("mlst_1"), label.alias("st_label"))
