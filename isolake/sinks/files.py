@@ -39,7 +39,8 @@ def _tsv(df: DataFrame, path: str, partition_cols: list[str], sort_cols: list[st
     line = F.concat_ws("\t", *[_tsv_field(c) for c in body_cols])
     keyed = df.select(*partition_cols, F.struct(*[F.col(c) for c in sort_cols], line.alias("line")).alias("r"))
     files = keyed.groupBy(*partition_cols).agg(F.array_sort(F.collect_list("r")).alias("rows"))
-    text = F.concat(F.lit(header + "\n"), F.array_join(F.transform("rows", lambda x: x["line"]), "\n"), F.lit("\n"))
+    # The text writer ends every value with a newline itself.
+    text = F.concat(F.lit(header + "\n"), F.array_join(F.transform("rows", lambda x: x["line"]), "\n"))
     files.select(*partition_cols, text.alias("value")).write.mode("overwrite").partitionBy(*partition_cols).text(path)
 
 
