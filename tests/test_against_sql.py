@@ -4,9 +4,7 @@ import pytest
 
 import oracle
 
-# Jobs whose reference SQL describes the result of a streaming run (tested elsewhere).
-STREAM_ONLY = {"qc_store_upsert_stream", "late_metrics_window"}
-NAMES = [n for n in oracle.sql_names() if n not in STREAM_ONLY]
+NAMES = oracle.sql_names()
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
