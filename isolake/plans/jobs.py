@@ -1,9 +1,12 @@
 """Named jobs over a folder of landed tables.
 
 Each job takes a SparkSession and the folder holding the tables (one Parquet dataset
-per table, ``<folder>/<table>.parquet``) and returns a lazy DataFrame. Jobs that keep
-a stored table (upsert, append, replace) write it under the session's shared store
-folder and return what was stored.
+per table, ``<folder>/<table>.parquet``) and returns a DataFrame. Jobs whose work
+includes files for people or downstream tools (gene reports, sample sheets,
+submission files, manifests, matrices) and jobs that keep a stored table (upsert,
+append, replace) write under ``out_dir`` (by default a fresh folder below the
+session's shared store folder) and return the table they wrote, so the files and the
+returned rows come from one computation.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ from pyspark.sql import functions as F
 from isolake.functions.ids import wgs_id
 from isolake.operators import assembly, genes, genome, intake, kmers, pangenome, qc, reads, refs, report
 from isolake.operators import snp, submission, summaries, summary, surveillance, taxa
+from isolake.sinks import files as out_files
 from isolake.sinks import stores
 from isolake.sources.tables import read_table, require_nonempty
 
@@ -22,6 +26,10 @@ def _t(spark: SparkSession, d: str, name: str) -> DataFrame:
     return read_table(spark, d, name)
 
 
+def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
+    return out_dir.rstrip("/") if out_dir else stores.new_store_path(spark, name)
+
+
 # --- QC table and summaries -------------------------------------------------------
 
 def run_qc_table(spark: SparkSession, d: str) -> DataFrame:
@@ -68,8 +76,13 @@ def project_accessions(spark, d):
 
 # --- genes --------------------------------------------------------------------------
 
-def gene_report(spark, d):
-    return genes.gene_report(_t(spark, d, "run_summaries"), _t(spark, d, "gene_catalog"))
+def gene_report(spark, d, out_dir=None):
+    """Gene report rows of every passed sample; writes one tab-separated report per run
+    and sample (``reports/run_name=…/wgs_id=…``), ordered by gene symbol."""
+    o = _out(spark, out_dir, "gene_report")
+    rep = stores.stored(genes.gene_report(_t(spark, d, "run_summaries"), _t(spark, d, "gene_catalog")), f"{o}/table")
+    out_files.write_gene_reports(rep, f"{o}/reports")
+    return rep
 
 
 def catalog_family_flags(spark, d):
@@ -104,8 +117,18 @@ def sample_report_html(spark, d, report_date=None):
 
 # --- submission ---------------------------------------------------------------------
 
-def submission_metadata(spark, d):
-    return submission.submission_metadata(_t(spark, d, "run_summaries"), _t(spark, d, "read_files"))
+def submission_metadata(spark, d, out_dir=None, year=None):
+    """Repository metadata rows; writes the metadata and attribute file of every run
+    (``metadata/run_name=…``, ``attributes/run_name=…``)."""
+    o = _out(spark, out_dir, "submission")
+    s = _t(spark, d, "run_summaries")
+    meta = stores.stored(submission.submission_metadata(s, _t(spark, d, "read_files")), f"{o}/table")
+    y = F.year(F.current_date()) if year is None else F.lit(int(year))
+    attrs = submission.submission_attributes(s, _t(spark, d, "sample_manifest"), y)
+    # attribute rows only for samples that made it into the metadata file
+    attrs = attrs.join(meta.select("run_name", F.col("sample_name")), ["run_name", "sample_name"], "left_semi")
+    out_files.write_submission(meta, attrs, o)
+    return meta
 
 
 def submission_rejects(spark, d):
@@ -123,8 +146,13 @@ def read_transfer_manifest(spark, d):
     )
 
 
-def assembly_manifest(spark, d):
-    return submission.assembly_manifest(_t(spark, d, "run_summaries"))
+def assembly_manifest(spark, d, out_dir=None):
+    """Passed samples by genus_species folder; writes the manifest partitioned by folder
+    (``folders/folder=…``)."""
+    o = _out(spark, out_dir, "assembly_manifest")
+    m = stores.stored(submission.assembly_manifest(_t(spark, d, "run_summaries")), f"{o}/table")
+    out_files.write_assembly_manifest(m, f"{o}/folders")
+    return m
 
 
 def submission_file_list(spark, d):
@@ -133,13 +161,24 @@ def submission_file_list(spark, d):
 
 # --- read files ---------------------------------------------------------------------
 
-def read_file_intake(spark, d):
+def read_file_intake(spark, d, out_dir=None):
+    """The intake of landed read files: fails when there is none, writes the quarantine
+    log of undersized files with their sizes (``quarantine/run_name=…``) and the sample
+    sheet of each run sorted by sample (``sheets/run_name=…``); returns the sheet rows."""
+    o = _out(spark, out_dir, "read_intake")
     files = require_nonempty(_t(spark, d, "read_files"), "no read file found")
-    return intake.paired_read_files(files)
+    out_files.write_quarantine(intake.undersized_read_files(files), f"{o}/quarantine")
+    sheet = stores.stored(intake.paired_read_files(files), f"{o}/table")
+    out_files.write_sample_sheets(sheet, f"{o}/sheets")
+    return sheet
 
 
-def sample_sheet(spark, d):
-    return intake.sample_sheet(_t(spark, d, "read_files"))
+def sample_sheet(spark, d, out_dir=None):
+    """Distinct sample sheet rows; writes one sheet per run sorted by sample."""
+    o = _out(spark, out_dir, "sample_sheet")
+    sheet = stores.stored(intake.sample_sheet(_t(spark, d, "read_files")), f"{o}/table")
+    out_files.write_sample_sheets(sheet, f"{o}/sheets")
+    return sheet
 
 
 def undersized_read_files(spark, d):
@@ -227,11 +266,16 @@ def species_id_agreement(spark, d):
     return taxa.species_id_agreement(latest, taxa.top_classified_species(_t(spark, d, "taxa_reports")))
 
 
-def sample_metrics_summary(spark, d):
+def sample_metrics_summary(spark, d, out_dir=None):
+    """The wide per-sample summary of every tool; fails when there are no reads,
+    assemblies or annotations, and writes the table sorted by sample (``summary``)."""
     r, c, h, t, g = (_t(spark, d, n) for n in ("seq_reads", "contigs", "ref_hits", "taxa_reports", "gene_hits"))
     if r.isEmpty() and c.isEmpty() and g.isEmpty():
         raise ValueError("no reads, assemblies or annotations found")
-    return summary.sample_metrics_summary(r, c, h, t, g, resolved_genome_length(spark, d))
+    o = _out(spark, out_dir, "sample_summary")
+    out_files.write_sorted_table(summary.sample_metrics_summary(r, c, h, t, g, resolved_genome_length(spark, d)),
+                                 f"{o}/summary", "sample")
+    return spark.read.parquet(f"{o}/summary")
 
 
 # --- k-mers, SNPs ---------------------------------------------------------------------
@@ -254,8 +298,13 @@ def variable_sites(spark, d):
     return snp.variable_sites(_t(spark, d, "core_alignment"))
 
 
-def snp_distance_matrix(spark, d):
-    return snp.snp_distance_matrix(_t(spark, d, "core_alignment"))
+def snp_distance_matrix(spark, d, out_dir=None):
+    """Pairwise SNP distances per cluster; writes the wide matrix of every cluster as a
+    side output (``matrix/cluster=…``)."""
+    o = _out(spark, out_dir, "snp_distances")
+    dist = stores.stored(snp.snp_distance_matrix(_t(spark, d, "core_alignment")), f"{o}/table")
+    out_files.write_matrix(snp.distance_matrix_rows(dist), f"{o}/matrix")
+    return dist
 
 
 def snp_clusters(spark, d):

@@ -76,13 +76,22 @@ def write_quarantine(undersized: DataFrame, path: str) -> None:
 
 
 def write_assembly_manifest(manifest: DataFrame, path: str) -> None:
-    """Assembly manifest partitioned by genus_species folder."""
-    _tsv(manifest, path, ["folder"], ["run_name", "wgs_id"])
+    """Assembly manifest partitioned by genus_species folder: ``folder=<name>/`` holds
+    tab-separated files with a header, whose rows, read in file-name order, are sorted
+    by run and WGS id. A folder grows with every run of its species, so it is not
+    gathered into one task: rows are range-partitioned on the full sort key and a
+    large folder is written by several tasks, one sorted file each."""
+    key = ["folder", "run_name", "wgs_id"]
+    (manifest.select(*key).repartitionByRange(*key).sortWithinPartitions(*key)
+     .write.mode("overwrite").partitionBy("folder").option("sep", "\t").option("header", True).csv(path))
 
 
 def write_matrix(rows: DataFrame, path: str) -> None:
-    """Wide per-cluster matrix rows (sample → map of distances), one folder per cluster."""
-    rows.repartition("cluster").write.mode("overwrite").partitionBy("cluster").json(path)
+    """Wide per-cluster matrix rows (sample → map of distances), one folder per cluster.
+    Rows are range-partitioned on (cluster, sample), so a large cluster's matrix is
+    written by several tasks."""
+    (rows.repartitionByRange("cluster", "sample").sortWithinPartitions("cluster", "sample")
+     .write.mode("overwrite").partitionBy("cluster").json(path))
 
 
 def write_sorted_table(df: DataFrame, path: str, key: str) -> None:

@@ -35,6 +35,14 @@ def new_store_path(spark: SparkSession, name: str) -> str:
     return f"{store_root(spark)}/isolake-stores/{name}/{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` once as Parquet at ``path`` and return the written table, so side
+    outputs derived from it and the caller's result share one computation and the
+    lineage is cut at the write."""
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)

@@ -93,3 +93,52 @@ def test_sinks_write_partitioned_files(spark, data_root, scratch):
     got = spark.read.option("sep", "\t").option("header", True).csv(f"{scratch}/sheets")
     assert sorted(got.select("run_name", "sample", "fastq_1", "fastq_2").collect()) == sorted(sheet.collect())
     assert all(p.startswith("run_name=") for p in os.listdir(f"{scratch}/sheets") if not p.startswith(("_", ".")))
+
+
+def _tsv_files(folder):
+    return sorted(p for p in Path(folder).rglob("part-*") if not p.name.endswith(".crc"))
+
+
+def test_jobs_write_their_outputs(spark, data_root, scratch):
+    from isolake.plans import jobs
+
+    d = f"{data_root}/odd"
+    m = jobs.assembly_manifest(spark, d, out_dir=f"{scratch}/asm")
+    back = spark.read.option("sep", "\t").option("header", True).csv(f"{scratch}/asm/folders")
+    assert sorted(back.select("folder", "run_name", "wgs_id").collect()) == sorted(m.collect())
+    for f in _tsv_files(f"{scratch}/asm/folders"):
+        rows = [tuple(ln.split("\t")) for ln in f.read_text().splitlines()[1:]]
+        assert rows == sorted(rows)
+
+    sheet = jobs.read_file_intake(spark, d, out_dir=f"{scratch}/intake")
+    got_q = []
+    for f in _tsv_files(f"{scratch}/intake/quarantine"):
+        lines = f.read_text().splitlines()
+        assert lines[0] == "path\tlength"
+        run = f.parent.name.split("=", 1)[1]
+        got_q += [(run, ln.split("\t")[0], int(ln.split("\t")[1])) for ln in lines[1:]]
+    want_q = intake.undersized_read_files(read_table(spark, d, "read_files"))
+    assert sorted(got_q) == sorted((r.run_name, r.path, r.length) for r in want_q.collect())
+    sheets = spark.read.option("sep", "\t").option("header", True).csv(f"{scratch}/intake/sheets")
+    assert sorted(sheets.select("run_name", "sample", "fastq_1", "fastq_2").collect()) == sorted(sheet.collect())
+
+    meta = jobs.submission_metadata(spark, d, out_dir=f"{scratch}/sub", year=2025)
+    written = spark.read.option("sep", "\t").option("header", True).csv(f"{scratch}/sub/metadata")
+    assert written.count() == meta.count()
+    assert {"filename3", "filename4", "assembly", "fasta_file", "library_ID"} <= set(written.columns)
+    attrs = spark.read.option("sep", "\t").option("header", True).csv(f"{scratch}/sub/attributes")
+    assert "*sample_name" in attrs.columns
+    assert {r[0] for r in attrs.select("`*sample_name`").collect()} <= {r.sample_name for r in meta.collect()}
+
+    dist = jobs.snp_distance_matrix(spark, d, out_dir=f"{scratch}/snp")
+    mat = spark.read.json(f"{scratch}/snp/matrix").collect()
+    pairs = {(r.cluster, r.sample_a, r.sample_b): r.snps for r in dist.collect()}
+    for row in mat:
+        # JSON schema inference reads the maps as one struct over all samples: drop the
+        # fields of samples from other clusters
+        row_map = {k: v for k, v in row.snps.asDict().items() if v is not None}
+        assert row_map[row.sample] == 0
+        for other, v in row_map.items():
+            if other != row.sample:
+                key = (row.cluster, min(row.sample, other), max(row.sample, other))
+                assert pairs[key] == v
