@@ -26,18 +26,6 @@ SUMMARY_COLUMNS = [
     ("Plasmid_Incompatibility_Replicons", "plasmid_replicons"), ("Auto_QC_Failure_Reason", "auto_qc_failure_reason"),
 ]
 
-# Named metrics of plain-text tool reports: (metric, regex with the value in group 1).
-KV_RULES = [
-    ("total_sequences", r"^Total Sequences\t([0-9]+)"),
-    ("estimated_genome_size", r"^Estimated genome size:\s*([0-9.eE+]+)"),
-    ("estimated_coverage", r"^Estimated coverage:\s*([0-9.eE+]+)"),
-    ("gc_percent", r"^GC \(%\)\t([0-9.]+)"),
-    ("contigs", r"^# contigs\t([0-9]+)"),
-    ("n50", r"^N50\t([0-9]+)"),
-    ("total_length", r"^Total length\t([0-9]+)"),
-]
-
-
 def read_summaries(spark: SparkSession, paths) -> DataFrame:
     """Tab-separated run summaries of many runs, every field as text, columns bound by
     header name (files may order them differently); run_name from the folder
@@ -102,18 +90,3 @@ def read_gff(spark: SparkSession, paths) -> DataFrame:
         F.col("start").try_cast("bigint").alias("start"), F.col("end").try_cast("bigint").alias("end"),
         "strand", attr("gene").alias("gene"), attr("product").alias("product"), attr("locus_tag").alias("locus_tag"),
     )
-
-
-def read_kv_reports(spark: SparkSession, paths, rules=KV_RULES) -> DataFrame:
-    """One row per report file with the named metrics found in it (NULL when absent);
-    sample is the file's base name up to its first '.'."""
-    lines = spark.read.text(paths).select("value", F.col("_metadata.file_path").alias("f"))
-    parts = [
-        lines.select("f", F.lit(name).alias("metric"), F.regexp_extract("value", rx, 1).alias("v")).filter(F.col("v") != "")
-        for name, rx in rules
-    ]
-    long = parts[0]
-    for p in parts[1:]:
-        long = long.unionByName(p)
-    wide = long.groupBy("f").pivot("metric", [n for n, _ in rules]).agg(F.first("v"))
-    return wide.select(F.substring_index(base_name("f"), ".", 1).alias("sample"), *[n for n, _ in rules])

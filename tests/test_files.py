@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from isolake.operators import genes, intake, qc
 from isolake.sinks import files as out
 from isolake.sources import files as src
+from isolake.sources import reports
 from isolake.sources.tables import read_table
 
 
@@ -65,7 +66,7 @@ def test_kv_reports(spark, scratch):
     folder.mkdir()
     (folder / "s1.report.txt").write_text("Assembly\ts1\n# contigs\t12\nN50\t4000\nTotal length\t90000\nGC (%)\t51.2\n")
     (folder / "s2.report.txt").write_text("Filename\tx\nTotal Sequences\t1500\nEstimated coverage: 31.5\n")
-    rows = {r.sample: r for r in src.read_kv_reports(spark, str(folder)).collect()}
+    rows = {r.sample: r for r in reports.read_kv_reports(spark, str(folder)).collect()}
     assert (rows["s1"].contigs, rows["s1"].n50, rows["s1"].total_length, rows["s1"].gc_percent) == ("12", "4000", "90000", "51.2")
     assert rows["s1"].total_sequences is None
     assert (rows["s2"].total_sequences, rows["s2"].estimated_coverage) == ("1500", "31.5")
