@@ -285,8 +285,7 @@ def kmer_sketch(spark, d):
 
 
 def sketch_genome_size(spark, d):
-    r = _t(spark, d, "seq_reads")
-    return kmers.sketch_genome_size(r, kmers.kmer_sketch(r))
+    return kmers.sketch_genome_size(_t(spark, d, "seq_reads"))
 
 
 def sketch_distance(spark, d):

@@ -43,6 +43,21 @@ def stored(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def cut_lineage(df: DataFrame, name: str) -> DataFrame:
+    """Materialise ``df`` once so that several consumers (or the next round of an
+    iteration) read it instead of recomputing it: a Parquet table written under the
+    shared store folder (the session's checkpoint folder when it names one). Writing
+    computes ``df`` once; an eager ``checkpoint()`` would compute it twice."""
+    return stored(df, new_store_path(df.sparkSession, name))
+
+
+def drop_made(spark: SparkSession, path: str) -> None:
+    """Delete a folder this job wrote itself (a superseded round of an iteration)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)

@@ -22,6 +22,16 @@ def small_dimension(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFr
     return F.broadcast(df) if n <= max_rows else df
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread round-robin over the cluster's cores when its scan yields fewer
+    input splits than there are cores (a small input, e.g. a file of a few row groups),
+    so heavy per-row work is not left to a few tasks; an input that already has at
+    least that many splits is returned as is, with no shuffle. Apply it after the
+    projection, so only the needed columns move."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def require_nonempty(df: DataFrame, message: str) -> DataFrame:
     """Raise ``ValueError(message)`` when ``df`` has no rows (one bounded job)."""
     if df.isEmpty():

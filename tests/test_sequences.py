@@ -68,7 +68,7 @@ def test_sketch_genome_size_and_distance(spark, read_rows):
     k, s = 21, 500
     solid, occ = exact_solid(read_rows, k, 2)
     sk = kmers.kmer_sketch(df, k=k, s=s)
-    sizes = {r.sample: r for r in kmers.sketch_genome_size(df, sk, s=s, k=k).collect()}
+    sizes = {r.sample: r for r in kmers.sketch_genome_size(df, s=s, k=k).collect()}
     for name, ks in solid.items():
         est = sizes[name].est_genome_size
         exact = len(ks)
