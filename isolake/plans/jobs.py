@@ -307,7 +307,8 @@ def snp_distance_matrix(spark, d, out_dir=None):
 
 
 def snp_clusters(spark, d):
-    return snp.snp_clusters(snp.snp_distance_matrix(_t(spark, d, "core_alignment")))
+    a = _t(spark, d, "core_alignment")
+    return snp.snp_clusters(snp.snp_distance_matrix(a), samples=a.select("cluster", "sample"))
 
 
 # --- surveillance ---------------------------------------------------------------------

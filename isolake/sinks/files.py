@@ -24,6 +24,16 @@ ATTRIBUTE_HEADER = [
 ]
 
 
+def _spread_units(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Hash-partition ``df`` on the keys of its output files into the session's shuffle
+    partition count. A file costs about the same to create whatever its size, so a sink
+    writing one small file per key needs many writing tasks even when the data is small;
+    adaptive execution would otherwise coalesce a small shuffle into one task that
+    creates every file in turn. A grouping on the same keys reuses this partitioning."""
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *keys)
+
+
 def _tsv_field(c):
     return F.coalesce(F.col(c).cast("string"), F.lit(""))
 
@@ -38,7 +48,7 @@ def _tsv(df: DataFrame, path: str, partition_cols: list[str], sort_cols: list[st
     header = "\t".join(body_cols)
     line = F.concat_ws("\t", *[_tsv_field(c) for c in body_cols])
     keyed = df.select(*partition_cols, F.struct(*[F.col(c) for c in sort_cols], line.alias("line")).alias("r"))
-    files = keyed.groupBy(*partition_cols).agg(F.array_sort(F.collect_list("r")).alias("rows"))
+    files = _spread_units(keyed, partition_cols).groupBy(*partition_cols).agg(F.array_sort(F.collect_list("r")).alias("rows"))
     # The text writer ends every value with a newline itself.
     text = F.concat(F.lit(header + "\n"), F.array_join(F.transform("rows", lambda x: x["line"]), "\n"))
     files.select(*partition_cols, text.alias("value")).write.mode("overwrite").partitionBy(*partition_cols).text(path)
@@ -101,5 +111,5 @@ def write_sorted_table(df: DataFrame, path: str, key: str) -> None:
 
 def write_html_reports(html: DataFrame, path: str) -> None:
     """One HTML document per run and sample."""
-    (html.select("run_name", "wgs_id", "html").repartition("run_name", "wgs_id")
+    (_spread_units(html.select("run_name", "wgs_id", "html"), ["run_name", "wgs_id"])
          .write.mode("overwrite").partitionBy("run_name", "wgs_id").text(path))

@@ -131,7 +131,11 @@ def test_snp_distance_matrix_and_clusters(spark):
             want[(c, a, b)] = v
     assert got == want
 
-    groups = {(r.cluster, r.sample): (r.group_id, r.group_size) for r in snp.snp_clusters(snp.snp_distance_matrix(df), max_snps=15).collect()}
+    labelled = snp.snp_clusters(snp.snp_distance_matrix(df), max_snps=15, samples=df.select("cluster", "sample")).collect()
+    groups = {(r.cluster, r.sample): (r.group_id, r.group_size) for r in labelled}
+    # every sample is labelled once, including one alone in its cluster
+    assert len(labelled) == len(groups) == len({(c, s) for c, s, _ in rows})
+    assert groups[("c3", "lonely")] == ("lonely", 1)
     # brute-force components
     for c in ("c1", "c2", "c3"):
         members = sorted({s for cl, s, _ in rows if cl == c})
@@ -150,8 +154,7 @@ def test_snp_distance_matrix_and_clusters(spark):
             comp.setdefault(find(m), []).append(m)
         for ms in comp.values():
             for m in ms:
-                if len(members) > 1:
-                    assert groups[(c, m)] == (min(ms), len(ms))
+                assert groups[(c, m)] == (min(ms), len(ms))
 
 
 def test_assembly_stats_n50(spark):
