@@ -69,6 +69,8 @@ def test_sketch_genome_size_and_distance(spark, read_rows):
     solid, occ = exact_solid(read_rows, k, 2)
     sk = kmers.kmer_sketch(df, k=k, s=s)
     sizes = {r.sample: r for r in kmers.sketch_genome_size(df, s=s, k=k).collect()}
+    exact_sizes = {r.sample: r for r in kmers.sketch_genome_size(df, s=s, k=k, prefilter=1.0).collect()}
+    assert sizes == exact_sizes
     for name, ks in solid.items():
         est = sizes[name].est_genome_size
         exact = len(ks)
@@ -88,7 +90,7 @@ def test_sketch_genome_size_and_distance(spark, read_rows):
 
 def test_prefiltered_sketch_equals_exact(spark, read_rows):
     df = spark.createDataFrame(read_rows, "sample string, run_name string, mate int, idx long, seq string")
-    full = {(r.sample, r.h) for r in kmers.kmer_sketch(df, s=200).collect()}
+    full = {(r.sample, r.h) for r in kmers.kmer_sketch(df, s=200, prefilter=1.0).collect()}
     bounded = {(r.sample, r.h) for r in kmers.kmer_sketch(df, s=200, prefilter=0.25).collect()}
     assert full == bounded
 
