@@ -16,15 +16,25 @@ from isolake.operators.summaries import latest_per_specimen
 QUANTILE_ACCURACY = 10_000
 
 
-def passed_latest_samples(summaries: DataFrame) -> DataFrame:
-    """Surveillance sample set: per non-control wgs_id its newest row, kept when PASS."""
+# Columns that choose a specimen's newest row and its outcome.
+LATEST_KEYS = ["id", "run_name", "landed_at", "auto_qc_outcome"]
+
+
+def passed_latest_samples(summaries: DataFrame, cols: list[str] | None = None) -> DataFrame:
+    """Surveillance sample set: per non-control wgs_id its newest row, kept when PASS.
+
+    ``cols`` names the summary columns the caller needs; only those (with the ordering
+    keys) are scanned and carried through the shuffle on wgs_id, since the newest row
+    travels as one struct whose fields the optimizer cannot prune."""
+    if cols is not None:
+        summaries = summaries.select(*LATEST_KEYS, *[c for c in cols if c not in LATEST_KEYS])
     rows = summaries.distinct().withColumn("wgs_id", wgs_id("id")).filter(~is_control("wgs_id"))
     latest = latest_per_specimen(rows)
     return latest.filter(F.col("auto_qc_outcome") == "PASS")
 
 
 def carbapenemase_by_species_month(summaries: DataFrame, catalog: DataFrame) -> DataFrame:
-    samples = passed_latest_samples(summaries)
+    samples = passed_latest_samples(summaries, ["species", "beta_lactam_genes"])
     bl = G.list_or_sentinel("beta_lactam_genes")
     oxa = oxa_flags(gene_report(summaries, catalog))
     s = samples.select(
@@ -52,7 +62,7 @@ def carbapenemase_by_species_month(summaries: DataFrame, catalog: DataFrame) ->
 
 
 def sequence_type_counts(summaries: DataFrame) -> DataFrame:
-    s = passed_latest_samples(summaries)
+    s = passed_latest_samples(summaries, ["species", "mlst_scheme_1", "mlst_1"])
     st = na_null("mlst_1")
     st = F.when(st.isNull() | (st == "-"), F.lit("none")).otherwise(st)
     return s.select("species", "mlst_scheme_1", st.alias("st")).groupBy("species", "mlst_scheme_1", "st").agg(

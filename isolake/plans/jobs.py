@@ -104,7 +104,7 @@ def gene_lists(spark, d):
 
 def gene_prevalence_by_species(spark, d):
     s = _t(spark, d, "run_summaries")
-    samples = surveillance.passed_latest_samples(s).select("run_name", "id", "wgs_id", "species")
+    samples = surveillance.passed_latest_samples(s, ["species"]).select("run_name", "id", "wgs_id", "species")
     return genes.gene_prevalence(samples, summaries.sample_gene_rows(s))
 
 
