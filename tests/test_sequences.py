@@ -169,3 +169,29 @@ def test_assembly_stats_n50(spark):
     assert got["a"].gc_pct == pytest.approx(100 * (800 + 600) / 3600)
     assert got["b"].gc_pct == pytest.approx(50.0)
     assert "c" not in got
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_sketch_jobs_on_tables_match_exact_kmer_sets(spark, data_root, scale):
+    """Genome size, depth and pairwise Jaccard of the registered sketch jobs against the
+    exact solid k-mer sets of every sample, within the stated error bounds."""
+    import duckdb
+
+    from isolake.plans import jobs
+
+    d = f"{data_root}/{scale}"
+    reads = duckdb.sql(f"SELECT sample, seq FROM read_parquet('{d}/seq_reads.parquet')").fetchall()
+    solid, occ = exact_solid([(s, None, None, None, seq) for s, seq in reads], 21, 2)
+    sizes = {r.sample: r for r in jobs.sketch_genome_size(spark, d).collect()}
+    assert set(sizes) == set(solid)
+    for name, ks in solid.items():
+        exact = len(ks)
+        assert abs(sizes[name].est_genome_size - exact) <= (0.1 * exact if exact > 10_000 else 1000), name
+        if exact:
+            depth = occ[name] / exact
+            assert abs(sizes[name].est_coverage - depth) <= 0.15 * depth, name
+    dist = {(r.sample_a, r.sample_b): r.est_jaccard for r in jobs.sketch_distance(spark, d).collect()}
+    assert set(dist) == set(itertools.combinations(sorted(solid), 2))
+    for (a, b), est in dist.items():
+        u = solid[a] | solid[b]
+        assert abs(est - (len(solid[a] & solid[b]) / len(u) if u else 0.0)) <= 0.05, (a, b)
