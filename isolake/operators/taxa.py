@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 MATCHED = "Matched"
 MISMATCH = "Warning: IDs do not match"
+MISSING_SPECIES = "missing"
 
 
 def top_classified_species(reports: DataFrame, rank: str = "S") -> DataFrame:
@@ -27,13 +28,19 @@ def top_classified_species(reports: DataFrame, rank: str = "S") -> DataFrame:
 
 def contamination_top_share(reports: DataFrame) -> DataFrame:
     """Species with the highest share of classified reads per sample, among species-
-    and subspecies-level rows; the first row in report order wins ties."""
+    and subspecies-level rows; the first row in report order wins ties. A sample whose
+    rows carry no positive share reports 'missing' with a NULL share."""
     r = reports.filter(F.col("rank_code").startswith("S")).select(
         "sample", "line_no", F.trim("name").alias("species"), F.trim("percent").try_cast("double").alias("pct")
-    ).filter(F.col("pct").isNotNull() & (F.col("species") != "all"))
-    order = F.struct(-F.col("pct"), F.col("line_no"))
+    ).filter(F.col("species") != "all")
+    order = F.struct(F.col("pct").isNull(), -F.col("pct"), F.col("line_no"))
     g = r.groupBy("sample").agg(F.min_by(F.struct("species", "pct"), order).alias("b"))
-    return g.select("sample", F.col("b.species").alias("top_species"), F.col("b.pct").alias("top_percent"))
+    found = F.col("b.pct") > 0
+    return g.select(
+        "sample",
+        F.when(found, F.col("b.species")).otherwise(F.lit(MISSING_SPECIES)).alias("top_species"),
+        F.when(found, F.col("b.pct")).alias("top_percent"),
+    )
 
 
 def species_id_agreement(latest: DataFrame, top: DataFrame) -> DataFrame:
