@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isolake.functions.sequences import quality_sum, trimmed_length
+from isolake.functions.sequences import quality_sums, trimmed_length
 from isolake.sources.tables import spread
 
 
@@ -27,7 +27,7 @@ def read_metrics(reads: DataFrame, genome_lengths: DataFrame) -> DataFrame:
     r = spread(reads.select("sample", "seq", "qual")).select(
         "sample",
         F.length("seq").cast("bigint").alias("n"),
-        quality_sum("qual").alias("qs"),
+        quality_sums("qual").alias("qs"),
         F.length("qual").cast("bigint").alias("qn"),
     )
     g = r.groupBy("sample").agg(

@@ -6,7 +6,7 @@ from isolake.functions import genes as G
 from isolake.functions.ids import archived_sample_id, wgs_id
 from isolake.functions.rules import bioproject, organism_option, reference_organism
 from isolake.functions.runs import instrument_model, run_date
-from isolake.functions.sequences import quality_sum, trimmed_length
+from isolake.functions.sequences import quality_sum, quality_sums, trimmed_length
 from isolake.functions.text import NA_TOKENS, to_bigint, to_double
 
 
@@ -88,3 +88,9 @@ def test_quality_trim_and_sum(spark):
     quals = ["4455II44", "!!!!", "IIII", "", "5!5"]
     assert one(spark, lambda c: trimmed_length(c, 20), quals) == [4, 0, 4, 0, 3]
     assert one(spark, quality_sum, ["!!", "I5", ""]) == [0, 60, 0]
+
+
+def test_batched_quality_sums_equal_the_column_expression(spark):
+    quals = ["!!", "I5", "", None, "~" * 300, "IIé", "#" * 7, "F:,F"]
+    assert one(spark, quality_sums, quals) == one(spark, quality_sum, quals) == [
+        0, 60, 0, None, 93 * 300, 80 + 233 - 33, 14, 37 + 25 + 11 + 37]
