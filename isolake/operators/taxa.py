@@ -29,7 +29,7 @@ def top_classified_species(reports: DataFrame, rank: str = "S") -> DataFrame:
 def contamination_top_share(reports: DataFrame) -> DataFrame:
     """Species with the highest share of classified reads per sample, among species-
     and subspecies-level rows; the first row in report order wins ties. A sample whose
-    rows carry no positive share reports 'missing' with a NULL share."""
+    rows carry no positive share reports 'missing' with a share of 0.0."""
     r = reports.filter(F.col("rank_code").startswith("S")).select(
         "sample", "line_no", F.trim("name").alias("species"), F.trim("percent").try_cast("double").alias("pct")
     ).filter(F.col("species") != "all")
@@ -39,7 +39,7 @@ def contamination_top_share(reports: DataFrame) -> DataFrame:
     return g.select(
         "sample",
         F.when(found, F.col("b.species")).otherwise(F.lit(MISSING_SPECIES)).alias("top_species"),
-        F.when(found, F.col("b.pct")).alias("top_percent"),
+        F.when(found, F.col("b.pct")).otherwise(F.lit(0.0)).alias("top_percent"),
     )
 
 

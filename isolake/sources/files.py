@@ -55,6 +55,33 @@ def list_files(spark: SparkSession, root: str, glob: str = "*") -> DataFrame:
     )
 
 
+def read_family_dictionary(spark: SparkSession, paths) -> DataFrame:
+    """(allele, family) from headerless tab-separated ``family<TAB>gene`` lines, the
+    lab's dictionary of carbapenemase alleles; blank lines are skipped and a gene
+    listed twice keeps its smallest family."""
+    df = spark.read.option("sep", "\t").schema("family string, allele string").csv(paths)
+    return df.filter(F.col("allele").isNotNull()).groupBy("allele").agg(F.min("family").alias("family"))
+
+
+# Header of a genome-size table and the column names used in this library.
+GENOME_SIZE_COLUMNS = [
+    ("Organism_ID", "organism", "string"),
+    ("ncbi_median_genome_size", "median_genome_size", "bigint"),
+    ("ncbi_GC_%", "median_gc_percent", "double"),
+]
+
+
+def read_genome_size_table(spark: SparkSession, paths) -> DataFrame:
+    """(organism, median_genome_size, median_gc_percent) from tab-separated tables with
+    a header naming the organism and its median genome size and GC %; values that are
+    not numbers become NULL."""
+    df = spark.read.option("sep", "\t").option("header", True).csv(paths)
+    return df.select(*[
+        (F.col(f"`{h}`") if h in df.columns else F.lit(None)).cast("string").try_cast(t).alias(n)
+        for h, n, t in GENOME_SIZE_COLUMNS
+    ]).filter(F.col("organism").isNotNull())
+
+
 def read_fasta(spark: SparkSession, paths) -> DataFrame:
     """(sample, contig_id, seq) from FASTA files; sample is the file's base name up to
     its first '.'. Records are split on '>' at line starts."""

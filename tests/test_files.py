@@ -143,3 +143,30 @@ def test_jobs_write_their_outputs(spark, data_root, scratch):
             if other != row.sample:
                 key = (row.cluster, min(row.sample, other), max(row.sample, other))
                 assert pairs[key] == v
+
+
+def test_genome_size_table_round_trip(spark, data_root, scratch):
+    sizes = read_table(spark, f"{data_root}/odd", "genome_sizes")
+    lines = ["Organism_ID\tncbi_median_genome_size\tncbi_GC_%"]
+    lines += [f"{r.organism}\t{r.median_genome_size}\t{'' if r.median_gc_percent is None else r.median_gc_percent}"
+              for r in sizes.collect()]
+    lines.append("Made-up organism\tunknown\tNA")  # sizes that are not numbers read as NULL
+    Path(f"{scratch}/genome_size.txt").write_text("\n".join(lines) + "\n")
+    back = src.read_genome_size_table(spark, f"{scratch}/genome_size.txt")
+    want = {(r.organism, r.median_genome_size, r.median_gc_percent) for r in sizes.collect()}
+    want.add(("Made-up organism", None, None))
+    assert {tuple(r) for r in back.collect()} == want
+
+
+def test_family_dictionary_drives_family_flags(spark, data_root, scratch):
+    d = f"{data_root}/odd"
+    catalog = read_table(spark, d, "gene_catalog")
+    summaries = read_table(spark, d, "run_summaries")
+    pairs = [(r.gene_family, r.allele) for r in catalog.filter(F.col("allele").isNotNull()).collect()]
+    # headerless family<TAB>gene lines, with a blank line and every pair twice
+    text = "\n".join(f"{f}\t{a}" for f, a in pairs) + "\n\n" + "\n".join(f"{f}\t{a}" for f, a in pairs) + "\n"
+    Path(f"{scratch}/families.tsv").write_text(text)
+    fams = src.read_family_dictionary(spark, f"{scratch}/families.tsv")
+    assert {tuple(r) for r in fams.collect()} == {tuple(r) for r in genes.catalogue_families(catalog).collect()}
+    by_dict = genes.catalog_family_flags(summaries, catalog, families=fams)
+    assert sorted(map(tuple, by_dict.collect())) == sorted(map(tuple, genes.catalog_family_flags(summaries, catalog).collect()))

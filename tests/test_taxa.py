@@ -18,7 +18,7 @@ def test_contamination_top_share_picks_first_greatest_positive_share(spark):
         ("d", 1, "5", "G", "Escherichia"),  # genus rows do not count
     ]
     got = sorted(tuple(r) for r in taxa.contamination_top_share(spark.createDataFrame(rows, SCHEMA)).collect())
-    assert got == [("a", "Klebsiella pneumoniae", 20.0), ("b", "missing", None), ("c", "missing", None)]
+    assert got == [("a", "Klebsiella pneumoniae", 20.0), ("b", "missing", 0.0), ("c", "missing", 0.0)]
 
 
 def test_top_classified_species_numeric_percent_and_line_order(spark):
