@@ -56,10 +56,3 @@ def pan_genome_summary(features: DataFrame) -> DataFrame:
         cat = F.when(cond, F.lit(name)) if cat is None else cat.when(cond, F.lit(name))
     cat = cat.otherwise(F.lit(CLOUD))
     return g.groupBy(cat.alias("category")).agg(F.count(F.lit(1)).alias("n_genes"))
-
-
-def presence_matrix(presence: DataFrame, samples: list[str] | None = None) -> DataFrame:
-    """Wide gene × sample 0/1 matrix from presence rows (pivot on a given sample list)."""
-    p = presence.groupBy("gene").pivot("sample", samples).agg(F.lit(1))
-    return p.fillna(0)
-
