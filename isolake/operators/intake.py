@@ -72,3 +72,22 @@ def unpaired_read_files(files: DataFrame, min_bytes: int = MIN_BYTES) -> DataFra
     kept = kept_read_files(files, min_bytes)
     bad = _mate_counts(kept).filter(~((F.col("n1") == 1) & (F.col("n2") == 1))).select("run_name", "sample")
     return kept.join(bad, ["run_name", "sample"], "left_semi").select("run_name", "sample", "path", "mate")
+
+
+def run_intake_summary(files: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
+    """Per run: read files landed and their bytes, files quarantined as undersized,
+    samples with a complete pair on the sample sheet, and kept files left unpaired."""
+    c = classify_read_files(files)
+    runs = c.groupBy("run_name").agg(
+        F.count(F.lit(1)).alias("n_read_files"),
+        F.sum("length").alias("total_bytes"),
+        F.count_if(F.col("length") < min_bytes).alias("n_quarantined"),
+    )
+    paired = paired_read_files(files, min_bytes).groupBy("run_name").agg(F.count(F.lit(1)).alias("n_paired_samples"))
+    unpaired = unpaired_read_files(files, min_bytes).groupBy("run_name").agg(F.count(F.lit(1)).alias("n_unpaired_files"))
+    j = runs.join(paired, "run_name", "left").join(unpaired, "run_name", "left")
+    return j.select(
+        "run_name", "n_read_files", "total_bytes", "n_quarantined",
+        F.coalesce("n_paired_samples", F.lit(0)).alias("n_paired_samples"),
+        F.coalesce("n_unpaired_files", F.lit(0)).alias("n_unpaired_files"),
+    )

@@ -20,8 +20,8 @@ QUANTILE_ACCURACY = 10_000
 LATEST_KEYS = ["id", "run_name", "landed_at", "auto_qc_outcome"]
 
 
-def passed_latest_samples(summaries: DataFrame, cols: list[str] | None = None) -> DataFrame:
-    """Surveillance sample set: per non-control wgs_id its newest row, kept when PASS.
+def latest_samples(summaries: DataFrame, cols: list[str] | None = None) -> DataFrame:
+    """Per non-control wgs_id its newest summary row.
 
     ``cols`` names the summary columns the caller needs; only those (with the ordering
     keys) are scanned and carried through the shuffle on wgs_id, since the newest row
@@ -29,8 +29,32 @@ def passed_latest_samples(summaries: DataFrame, cols: list[str] | None = None) -
     if cols is not None:
         summaries = summaries.select(*LATEST_KEYS, *[c for c in cols if c not in LATEST_KEYS])
     rows = summaries.distinct().withColumn("wgs_id", wgs_id("id")).filter(~is_control("wgs_id"))
-    latest = latest_per_specimen(rows)
-    return latest.filter(F.col("auto_qc_outcome") == "PASS")
+    return latest_per_specimen(rows)
+
+
+def passed_latest_samples(summaries: DataFrame, cols: list[str] | None = None) -> DataFrame:
+    """Surveillance sample set: per non-control wgs_id its newest row, kept when PASS."""
+    return latest_samples(summaries, cols).filter(F.col("auto_qc_outcome") == "PASS")
+
+
+UNSPECIFIED_REASON = "unspecified"
+
+
+def qc_failure_reasons(summaries: DataFrame) -> DataFrame:
+    """Why isolates fail QC: every failure reason of each failed specimen (its newest
+    row FAIL, controls excluded) counted once per specimen and species, beside the
+    species' failed total. A reason field may list several reasons split by ',' or
+    ';'; a failed row without any reason counts as 'unspecified'."""
+    s = latest_samples(summaries, ["species", "auto_qc_failure_reason"]).filter(F.col("auto_qc_outcome") == "FAIL")
+    items = F.filter(F.transform(F.split(F.coalesce(na_null("auto_qc_failure_reason"), F.lit("")), "[,;]"),
+                                 lambda x: F.trim(x)), lambda x: x != "")
+    reasons = F.when(F.size(items) > 0, items).otherwise(F.array(F.lit(UNSPECIFIED_REASON)))
+    per = s.select("species", "wgs_id", F.explode(reasons).alias("reason")).distinct()
+    counts = per.groupBy("species", "reason").agg(F.count(F.lit(1)).alias("n_samples"))
+    totals = s.groupBy(F.col("species").alias("sp")).agg(F.count(F.lit(1)).alias("n_failed"))
+    j = counts.join(totals, counts.species.eqNullSafe(totals.sp), "inner")
+    return j.select("species", "reason", "n_samples", "n_failed",
+                    (F.col("n_samples") / F.col("n_failed")).alias("share"))
 
 
 def carbapenemase_by_species_month(summaries: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -189,6 +189,10 @@ def unpaired_read_files(spark, d):
     return intake.unpaired_read_files(_t(spark, d, "read_files"))
 
 
+def run_intake_summary(spark, d):
+    return intake.run_intake_summary(_t(spark, d, "read_files"))
+
+
 # --- reads, assemblies, annotation -----------------------------------------------------
 
 def resolved_genome_length(spark, d):
@@ -321,6 +325,10 @@ def carbapenemase_by_species_month(spark, d):
     return surveillance.carbapenemase_by_species_month(_t(spark, d, "run_summaries"), _t(spark, d, "gene_catalog"))
 
 
+def qc_failure_reasons(spark, d):
+    return surveillance.qc_failure_reasons(_t(spark, d, "run_summaries"))
+
+
 def sequence_type_counts(spark, d):
     return surveillance.sequence_type_counts(_t(spark, d, "run_summaries"))
 
