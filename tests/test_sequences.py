@@ -121,10 +121,20 @@ def test_snp_distance_matrix_and_clusters(spark):
     rows.append(("c1", "c1_s0", "Z" * 300))  # a repeated sample keeps its smallest sequence
     rows.append(("c2", "c2_short", base[:200]))  # shorter sequence: compared over its length
     rows.append(("c3", "lonely", base))
+    # c4: columns most samples leave as gaps, an even allele split, unequal lengths
+    core = list(base[:120])
+    for i, name in enumerate(["d0", "d1", "d2", "d3", "d4"]):
+        s = core[:]
+        for j in range(40):
+            if i != 2:
+                s[j] = "-" if j % 2 else "n"
+        for j in range(60, 70):
+            s[j] = "ACGT"[(i // 2 + j) % 4] if i < 4 else s[j]
+        rows.append(("c4", name, "".join(s)[: 120 - 7 * i]))
     df = spark.createDataFrame(rows, "cluster string, sample string, aligned string")
     got = {(r.cluster, r.sample_a, r.sample_b): (r.snps, r.compared) for r in snp.snp_distance_matrix(df).collect()}
     want = {}
-    for c in ("c1", "c2", "c3"):
+    for c in ("c1", "c2", "c3", "c4"):
         seqs = {}
         for cl, s, a in rows:
             if cl == c:
@@ -139,7 +149,7 @@ def test_snp_distance_matrix_and_clusters(spark):
     assert len(labelled) == len(groups) == len({(c, s) for c, s, _ in rows})
     assert groups[("c3", "lonely")] == ("lonely", 1)
     # brute-force components
-    for c in ("c1", "c2", "c3"):
+    for c in ("c1", "c2", "c3", "c4"):
         members = sorted({s for cl, s, _ in rows if cl == c})
         parent = {m: m for m in members}
 
