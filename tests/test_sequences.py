@@ -205,3 +205,26 @@ def test_sketch_jobs_on_tables_match_exact_kmer_sets(spark, data_root, scale):
     for (a, b), est in dist.items():
         u = solid[a] | solid[b]
         assert abs(est - (len(solid[a] & solid[b]) / len(u) if u else 0.0)) <= 0.05, (a, b)
+
+
+def test_split_hot_keys_give_the_same_distances(spark, read_rows, monkeypatch):
+    """With a tiny pair budget every alignment column and shared k-mer is split over a
+    grid of tasks; distances stay exactly the same."""
+    from isolake.operators import skew
+
+    rng = random.Random(11)
+    base = random_genome(rng, 200)
+    rows = []
+    for i in range(8):
+        s = list(base)
+        for _ in range(rng.randrange(0, 25)):
+            s[rng.randrange(200)] = rng.choice("ACGT-N")
+        rows.append(("c1", f"s{i}", "".join(s)))
+    aln = spark.createDataFrame(rows, "cluster string, sample string, aligned string")
+    reads = spark.createDataFrame(read_rows, "sample string, run_name string, mate int, idx long, seq string")
+    snp_plain = sorted(map(tuple, snp.snp_distance_matrix(aln).collect()))
+    sk = kmers.kmer_sketch(reads, s=300, prefilter=1.0)
+    sketch_plain = sorted(map(tuple, kmers.sketch_distance(reads, sk).collect()))
+    monkeypatch.setattr(skew, "PAIRS_PER_TASK", 2)
+    assert sorted(map(tuple, snp.snp_distance_matrix(aln).collect())) == snp_plain
+    assert sorted(map(tuple, kmers.sketch_distance(reads, sk).collect())) == sketch_plain
