@@ -170,3 +170,23 @@ def test_family_dictionary_drives_family_flags(spark, data_root, scratch):
     assert {tuple(r) for r in fams.collect()} == {tuple(r) for r in genes.catalogue_families(catalog).collect()}
     by_dict = genes.catalog_family_flags(summaries, catalog, families=fams)
     assert sorted(map(tuple, by_dict.collect())) == sorted(map(tuple, genes.catalog_family_flags(summaries, catalog).collect()))
+
+
+def test_sample_report_html_holds_each_passed_sample_gene_table(spark, data_root):
+    import html
+    import re
+
+    from isolake.plans import jobs
+
+    d = f"{data_root}/odd"
+    docs = {(r.run_name, r.wgs_id): r.html for r in jobs.sample_report_html(spark, d, report_date="2025-01-31").collect()}
+    rep = {}
+    for r in jobs.gene_report(spark, d).collect():
+        if not r.wgs_id.startswith("CON"):
+            rep.setdefault((r.run_name, r.wgs_id), []).append((r.gene_symbol, r.product_name))
+    assert set(docs) == set(rep)
+    for key, doc in docs.items():
+        assert "<h2>Report date: 2025-01-31</h2>" in doc and f"<h2>WGS ID: {html.escape(key[1], quote=True)}</h2>" in doc
+        cells = re.findall(r"<tr><td>(.*?)</td><td>(.*?)</td></tr>", doc)
+        assert [(html.unescape(a), html.unescape(b)) for a, b in cells] == sorted(rep[key]), key
+        assert doc.endswith("</footer>")
