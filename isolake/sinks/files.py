@@ -30,7 +30,8 @@ def _spread_units(df: DataFrame, keys: list[str]) -> DataFrame:
     writing one small file per key needs many writing tasks even when the data is small;
     adaptive execution would otherwise coalesce a small shuffle into one task that
     creates every file in turn. A grouping on the same keys reuses this partitioning."""
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    setting = str(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = int(setting) if setting.isdigit() else df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(n, *keys)
 
 
