@@ -26,21 +26,45 @@ SUMMARY_COLUMNS = [
     ("Plasmid_Incompatibility_Replicons", "plasmid_replicons"), ("Auto_QC_Failure_Reason", "auto_qc_failure_reason"),
 ]
 
+def _layouts(spark: SparkSession, paths) -> list[tuple[str, list[str]]]:
+    """(header line, files) per distinct header of the summary files under ``paths``.
+    A header line names both the ID and the QC outcome column, in any order; only
+    header lines reach the driver, one short line per file."""
+    lines = spark.read.option("recursiveFileLookup", True).text(paths).select(
+        "value", F.col("_metadata.file_path").alias("file"))
+    fields = F.transform(F.split("value", "\t"), lambda x: F.regexp_replace(x, '^"|"\r?$', ""))
+    heads = lines.filter(F.array_contains(fields, "ID") & F.array_contains(fields, "Auto_QC_Outcome"))
+    by = {}
+    for r in heads.select(F.regexp_replace("value", "\r$", "").alias("h"), "file").distinct().collect():
+        by.setdefault(r.h, []).append(r.file)
+    return sorted((h, sorted(f)) for h, f in by.items())
+
+
 def read_summaries(spark: SparkSession, paths) -> DataFrame:
     """Tab-separated run summaries of many runs, every field as text, columns bound by
-    header name (files may order them differently); run_name from the folder
-    ``runs/<run>/`` of each file, source_file its path."""
-    df = spark.read.option("sep", "\t").option("header", True).option("enforceSchema", False).csv(paths)
-    cols = []
-    for header, name in SUMMARY_COLUMNS:
-        cols.append((F.col(f"`{header}`") if header in df.columns else F.lit(None)).cast("string").alias(name))
-    path = F.col("_metadata.file_path")
-    return df.select(
-        *cols,
-        F.regexp_extract(path, r"runs/([^/]+)/", 1).alias("run_name"),
-        path.alias("source_file"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
-    )
+    header name: files are grouped by header layout (pipeline versions order and add
+    columns differently), each layout is read with its own header and the layouts are
+    combined by name. run_name comes from the folder ``runs/<run>/`` of each file,
+    source_file is its path."""
+    parts = []
+    for _, files in _layouts(spark, paths):
+        df = spark.read.option("sep", "\t").option("header", True).option("enforceSchema", False).csv(files)
+        cols = []
+        for header, name in SUMMARY_COLUMNS:
+            cols.append((F.col(f"`{header}`") if header in df.columns else F.lit(None)).cast("string").alias(name))
+        path = F.col("_metadata.file_path")
+        parts.append(df.select(
+            *cols,
+            F.regexp_extract(path, r"runs/([^/]+)/", 1).alias("run_name"),
+            path.alias("source_file"),
+            F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
+        ))
+    if not parts:
+        raise ValueError("no run summary file found")
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def list_files(spark: SparkSession, root: str, glob: str = "*") -> DataFrame:

@@ -31,6 +31,27 @@ def test_summary_tsv_round_trip(spark, data_root, scratch):
     assert got == want
 
 
+def test_summaries_of_different_layouts_bind_by_header(spark, data_root, scratch):
+    d = f"{data_root}/odd"
+    s = read_table(spark, d, "run_summaries")
+    runs = [r[0] for r in s.select("run_name").distinct().orderBy("run_name").limit(2).collect()]
+    header = {name: h for h, name in src.SUMMARY_COLUMNS}
+    names = [c for _, c in src.SUMMARY_COLUMNS]
+    # two pipeline versions: one writes the columns reversed, the other leaves one out
+    layouts = {runs[0]: names[::-1], runs[1]: [c for c in names if c != "point_mutations"]}
+    for run, cols in layouts.items():
+        rows = s.filter(F.col("run_name") == run)
+        (rows.select(*[F.col(c).alias(header[c]) for c in cols]).coalesce(1).write.option("sep", "\t")
+         .option("header", True).option("nullValue", None).option("ignoreLeadingWhiteSpace", False)
+         .option("ignoreTrailingWhiteSpace", False).csv(f"{scratch}/runs/{run}"))
+    back = src.read_summaries(spark, f"{scratch}/runs")
+    key = [c for c in names if c not in ("beta_lactam_genes", "other_ar_genes")]
+    got = sorted(tuple(r) for r in back.select("run_name", *key).fillna("").collect())
+    want = s.filter(F.col("run_name").isin(runs)).withColumn(
+        "point_mutations", F.when(F.col("run_name") == runs[1], F.lit(None)).otherwise(F.col("point_mutations")))
+    assert got == sorted(tuple(r) for r in want.select("run_name", *key).fillna("").collect())
+
+
 def test_fasta_and_gff_round_trip(spark, data_root, scratch):
     d = f"{data_root}/sf0.01"
     contigs = read_table(spark, d, "contigs").dropDuplicates(["sample", "contig_id"])
