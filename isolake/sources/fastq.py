@@ -71,8 +71,9 @@ def _make_parser():
 
 
 def read_fastq(spark: SparkSession, paths) -> DataFrame:
-    """(sample, mate, idx, read_name, seq, qual, file) for every record of the FASTQ
-    files under ``paths`` (``.fastq``, ``.fq``, optionally ``.gz``)."""
+    """(sample, mate, idx, read_name, seq, qual, file, run_name) for every record of the
+    FASTQ files under ``paths`` (``.fastq``, ``.fq``, optionally ``.gz``); run_name
+    comes from a ``runs/<run>/`` folder in the file's path (NULL outside one)."""
     lines = (spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.{fastq,fq,fastq.gz,fq.gz}")
              .text(paths)
              .select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
@@ -87,4 +88,5 @@ def read_fastq(spark: SparkSession, paths) -> DataFrame:
     return recs.select(
         F.regexp_replace(stem, LANE_PATTERN, "").alias("sample"), mate.alias("mate"),
         "idx", "read_name", "seq", "qual", "file",
-    )
+        F.regexp_extract("file", r"runs/([^/]+)/", 1).alias("run"),
+    ).withColumn("run_name", F.when(F.col("run") != "", F.col("run"))).drop("run")
