@@ -127,17 +127,20 @@ GFF_SCHEMA = StructType([StructField(n, StringType()) for n in
 
 def read_gff(spark: SparkSession, paths) -> DataFrame:
     """Annotation features from GFF3 files (comment lines and the FASTA section skipped);
-    gene, product and locus_tag taken from the attributes."""
+    gene, product and locus_tag taken from the attributes and decoded; an undefined
+    source ('.') is NULL."""
     df = spark.read.schema(GFF_SCHEMA).option("sep", "\t").option("comment", "#").csv(paths)
     df = df.filter(F.col("attributes").isNotNull()).select("*", F.col("_metadata.file_path").alias("f"))
 
     def attr(key):
+        # values are percent-encoded (GFF3 escapes ; = & , % and tabs); '+' stays literal
         v = F.regexp_extract("attributes", rf"(?:^|;){key}=([^;]*)", 1)
-        return F.when(v != "", v)
+        decoded = F.coalesce(F.try_url_decode(F.replace(v, F.lit("+"), F.lit("%2B"))), v)
+        return F.when(v != "", decoded)
 
     return df.select(
         F.substring_index(base_name("f"), ".", 1).alias("sample"),
-        "seqid", "source", "feature_type",
+        "seqid", F.when(F.col("source") != ".", F.col("source")).alias("source"), "feature_type",
         F.col("start").try_cast("bigint").alias("start"), F.col("end").try_cast("bigint").alias("end"),
         "strand", attr("gene").alias("gene"), attr("product").alias("product"), attr("locus_tag").alias("locus_tag"),
     )

@@ -211,3 +211,18 @@ def test_sample_report_html_holds_each_passed_sample_gene_table(spark, data_root
         cells = re.findall(r"<tr><td>(.*?)</td><td>(.*?)</td></tr>", doc)
         assert [(html.unescape(a), html.unescape(b)) for a, b in cells] == sorted(rep[key]), key
         assert doc.endswith("</footer>")
+
+
+def test_gff_attribute_values_are_decoded(spark, scratch):
+    # made-up annotation lines: escaped separators, a literal '+', a bare '%' and an undefined source
+    lines = [
+        "##gff-version 3",
+        "ctg1\tann\tCDS\t1\t90\t.\t+\t0\tID=x1;locus_tag=x1;gene=abc;product=efflux pump%2C subunit A%3B putative",
+        "ctg1\t.\tCDS\t100\t190\t.\t-\t0\tID=x2;locus_tag=x2;product=50% identity C+ rich",
+    ]
+    Path(f"{scratch}/s1.gff").write_text("\n".join(lines) + "\n")
+    got = [tuple(r) for r in src.read_gff(spark, f"{scratch}/s1.gff").orderBy("start").collect()]
+    assert got == [
+        ("s1", "ctg1", "ann", "CDS", 1, 90, "+", "abc", "efflux pump, subunit A; putative", "x1"),
+        ("s1", "ctg1", None, "CDS", 100, 190, "-", None, "50% identity C+ rich", "x2"),
+    ]
