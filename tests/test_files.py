@@ -226,3 +226,9 @@ def test_gff_attribute_values_are_decoded(spark, scratch):
         ("s1", "ctg1", "ann", "CDS", 1, 90, "+", "abc", "efflux pump, subunit A; putative", "x1"),
         ("s1", "ctg1", None, "CDS", 100, 190, "-", None, "50% identity C+ rich", "x2"),
     ]
+
+
+def test_fasta_with_windows_line_endings(spark, scratch):
+    Path(f"{scratch}/s2.fa").write_bytes(b">c1 len=8\r\nACGT\r\nacgt\r\n>c2\r\nNNAC\r\n")
+    got = sorted(tuple(r) for r in src.read_fasta(spark, f"{scratch}/s2.fa").collect())
+    assert got == [("s2", "c1", "ACGTacgt"), ("s2", "c2", "NNAC")]
