@@ -33,7 +33,7 @@ UNIT = 4
 GAP = 5e-3
 #: Documents of one length are numbered in this many lots, so no length is left to one task.
 LOTS = 512
-PIECES = "array<struct<start:bigint,length:bigint,ids:binary,ids_crc32:bigint>>"
+PIECES = "array<struct<start:bigint,length:bigint,ids:binary,ids_crc32:bigint,doc_tokens:bigint>>"
 
 
 def _best_pattern(price: np.ndarray, lengths: np.ndarray, capacity: int) -> tuple[float, Pattern]:
@@ -134,7 +134,7 @@ def cut_pieces(text: Column, tokenizer: str, capacity: int, end: int) -> Column:
 
     @F.arrow_udf(PIECES)
     def cut(texts: pa.Array) -> pa.Array:
-        count, start, ids, crc = [0], [], [], []
+        count, start, ids, crc, total = [0], [], [], [], []
         for t in texts:
             tokens = token_ids(t.as_py(), tokenizer) + end.to_bytes(4, "little")
             at = 0
@@ -143,11 +143,12 @@ def cut_pieces(text: Column, tokenizer: str, capacity: int, end: int) -> Column:
                 ids.append(tokens[at : at + 4 * size])
                 start.append(at // 4)
                 crc.append(zlib.crc32(ids[-1]))
+                total.append(len(tokens) // 4)
                 at += 4 * size
             count.append(len(ids))
         length = pa.array([len(x) // 4 for x in ids], pa.int64())
-        fields = [pa.array(start, pa.int64()), length, pa.array(ids, pa.binary()), pa.array(crc, pa.int64())]
-        return pa.ListArray.from_arrays(pa.array(count, pa.int32()), pa.StructArray.from_arrays(fields, ["start", "length", "ids", "ids_crc32"]))
+        fields = [pa.array(start, pa.int64()), length, pa.array(ids, pa.binary()), pa.array(crc, pa.int64()), pa.array(total, pa.int64())]
+        return pa.ListArray.from_arrays(pa.array(count, pa.int32()), pa.StructArray.from_arrays(fields, ["start", "length", "ids", "ids_crc32", "doc_tokens"]))
 
     return cut(text)
 
@@ -166,9 +167,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 1024, end: i
     doc_tokens, sequence_id and offset. Offsets in a sequence have no gaps.
 
     Texts are tokenized once, into a written table, and its token ids move only if the caller reads them."""
-    cut = docs.select("doc_id", cut_pieces(F.col("text"), tokenizer, capacity, end).alias("p"))
-    total = F.aggregate("p.length", F.lit(0).cast("long"), lambda a, x: a + x)
-    pieces = cut_lineage(cut.select("doc_id", total.alias("doc_tokens"), F.inline("p")), "token-pieces").withColumn("steps", F.ceil(F.col("length") / UNIT))
+    cut = docs.select("doc_id", F.inline(cut_pieces(F.col("text"), tokenizer, capacity, end)))
+    pieces = cut_lineage(cut, "token-pieces").withColumn("steps", F.ceil(F.col("length") / UNIT))
     demand = {r["steps"]: r["n"] for r in pieces.groupBy("steps").agg(F.count(F.lit(1)).alias("n")).collect()}
     runs = places(plan(demand, capacity // UNIT))
     schema = "steps long, runs array<struct<first:long,n:long,sequence:long,place:long>>"
