@@ -11,13 +11,18 @@ Null texts count as empty. A special token's name in a text is ordinary text.
 from __future__ import annotations
 
 import os
+import struct
 from functools import cache
 
-import numpy as np
 from tokenizers import Tokenizer
 
 #: Words that a worker remembers; past it, it starts anew.
-REMEMBERED = 700_000
+REMEMBERED = 1_200_000
+
+
+def _bytes(ids: list[int]) -> bytes:
+    """Four bytes for each id, the lowest first."""
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 class _Uncut(Exception):
@@ -41,7 +46,7 @@ class _Words(dict):
         self.ascii = {probe: str, probe.lower(): str.lower}.get(self.normalize(probe), self.normalize)
         self.tokenize = tokenizer.model.tokenize
         self.letters = _byte_letters()
-        self.marks = {m: np.array(tokenizer.encode(m, add_special_tokens=False).ids, "<u4").tobytes() for m in ".,;:!?"}
+        self.marks = {m: _bytes(tokenizer.encode(m, add_special_tokens=False).ids) for m in ".,;:!?"}
         self.start = "".join(w for w, _ in tokenizer.pre_tokenizer.pre_tokenize_str(f"{lead}a"))[:-1]
 
     def ends_in_letter(self, word: str) -> bool:
@@ -51,15 +56,20 @@ class _Words(dict):
     def __missing__(self, word: str) -> bytes:
         if not word or word[0].isspace():
             raise _Uncut
-        if word[-1] in ".,;:!?" and self.ends_in_letter(word[:-1]):  # always a piece of its own
-            ids = self[word] = self[word[:-1]] + self.marks[word[-1]]
+        mark = self.marks.get(word[-1])
+        if mark and self.ends_in_letter(word[:-1]):  # always a piece of its own
+            ids = self[word] = self[word[:-1]] + mark
             return ids
-        text = self.ascii(word) if word.isascii() else self.normalize(word)
+        if word.isascii():
+            text = written = self.ascii(word)
+        else:
+            text = self.normalize(word)
+            written = text.encode().decode("latin-1").translate(self.letters)
         if text.isalpha():  # one piece for the model
-            found = [t.id for t in self.tokenize(self.start + text.encode().decode("latin-1").translate(self.letters))]
+            found = [t.id for t in self.tokenize(self.start + written)]
         else:
             found = self.tokenizer.encode(self.lead + word, add_special_tokens=False).ids
-        ids = self[word] = np.array(found, "<u4").tobytes()
+        ids = self[word] = _bytes(found)
         return ids
 
 
@@ -71,7 +81,7 @@ class _Encoder:
         self.line_end = self.whole("\n")
 
     def whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return _bytes(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
     def ids(self, text: str) -> bytes:
         for words in (self.first, self.later):
