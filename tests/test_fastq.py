@@ -41,3 +41,18 @@ def test_fastq_truncated_record_fails(spark, scratch):
     p.write_text("@r1\nACGT\n+\nIIII\n@r2\nACGT\n")  # made-up reads; the last record is cut short
     with pytest.raises(Exception, match="truncated FASTQ record"):
         read_fastq(spark, str(p)).collect()
+
+
+@pytest.mark.parametrize("split_bytes", [37, 100, 1000])
+def test_a_file_split_over_many_tasks_gives_every_record_once(spark, scratch, split_bytes):
+    # made-up reads; qualities begin with '@' and '+' as real ones may
+    want = [(i, f"r{i}", "ACGTN"[: i % 5 + 1] * 3, "@+I"[i % 3] * (3 * (i % 5 + 1))) for i in range(1, 90)]
+    p = Path(scratch) / "s1_R1.fastq"
+    p.write_text("".join(f"@{n} x\n{s}\n+\n{q}\n" for _, n, s, q in want))
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    try:
+        rows = read_fastq(spark, str(p)).select("idx", "read_name", "seq", "qual").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert sorted(map(tuple, rows)) == want
