@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isolake.functions.sequences import quality_sums, trimmed_length
-from isolake.sources.tables import spread
 
 
 def read_counts(reads: DataFrame) -> DataFrame:
@@ -24,7 +23,7 @@ def read_metrics(reads: DataFrame, genome_lengths: DataFrame) -> DataFrame:
     """Mean read length, mean base quality, total bases and depth per sample.
 
     ``genome_lengths`` has (wgs_id, genome_length_resolved)."""
-    r = spread(reads.select("sample", "seq", "qual")).select(
+    r = reads.select("sample", "seq", "qual").select(
         "sample",
         F.length("seq").cast("bigint").alias("n"),
         quality_sums("qual").alias("qs"),

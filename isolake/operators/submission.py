@@ -31,13 +31,17 @@ ATTRIBUTE_CONSTANTS = [("geo_loc_name", "USA"), ("host", "Homo sapiens"), ("host
 SAMPLE_TYPE = "whole organism"
 
 
-def submission_candidates(summaries: DataFrame) -> DataFrame:
-    """Passed, non-control (run_name, wgs_id) pairs with the row of smallest id."""
+def passed_rows(summaries: DataFrame, *columns: str) -> DataFrame:
+    """(run_name, wgs_id, *columns) of each passed sample, from its row of smallest id, and of
+    rows that share it from the newest landed."""
     rows = summaries.filter(F.col("auto_qc_outcome") == "PASS").withColumn("wgs_id", wgs_id("id"))
-    rows = rows.filter(~is_control("wgs_id"))
-    return rows.groupBy("run_name", "wgs_id").agg(
-        F.min_by(F.struct("id", "species"), F.col("id")).alias("r")
-    ).select("run_name", "wgs_id", "r.id", "r.species")
+    order = F.struct("id", (-F.unix_micros(F.col("landed_at").cast("timestamp"))).alias("age"), *columns)
+    return rows.groupBy("run_name", "wgs_id").agg(F.min_by(F.struct(*columns), order).alias("r")).select("run_name", "wgs_id", "r.*")
+
+
+def submission_candidates(summaries: DataFrame) -> DataFrame:
+    """Passed, non-control (run_name, wgs_id) pairs with their id and species."""
+    return passed_rows(summaries, "id", "species").filter(~is_control("wgs_id"))
 
 
 def files_by_prefix(candidates: DataFrame, files: DataFrame, max_len: int = SPECIMEN_ID_LENGTH) -> DataFrame:

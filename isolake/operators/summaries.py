@@ -135,7 +135,7 @@ def sample_gene_rows(summaries: DataFrame) -> DataFrame:
         "list",
         (F.col("pos") + 1).cast("int").alias("position"),
         G.symbol("item").alias("gene_symbol"),
-        F.when(us > 0, F.substring("item", us + 1, 1 << 30)).alias("allele_tag"),
+        F.when(us > 0, F.substr(F.col("item"), us + 1)).alias("allele_tag"),
     ).distinct()
 
 

@@ -7,7 +7,7 @@ joins is built.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isolake.operators.assembly import assembly_stats
@@ -42,6 +42,12 @@ def sample_metrics_summary(reads: DataFrame, contigs: DataFrame, ref_hits: DataF
     kr = top_classified_species(taxa).select("sample", "kraken2_top_species", "kraken2_percent")
     gl = gene_lists(hits)
     ref = genome_lengths.select(F.col("wgs_id").alias("sample"), F.col("genome_length_resolved").alias("ref_genome_length"))
+    mash, ani, kr = (part.withColumn(name, F.lit(True)) for name, part in (("has_mash", mash), ("has_ani", ani), ("has_taxa", kr)))
+
+    def absent(tool: str, column: str, default) -> Column:
+        """The default for samples without a row of the tool; a null in a row it has stays null."""
+        return F.when(F.col(tool), F.col(column)).otherwise(F.lit(default)).alias(column)
+
     j = u
     for part in (rc, asm, mash, ani, kr, gl, ref):
         j = j.join(part, "sample", "left")
@@ -50,14 +56,14 @@ def sample_metrics_summary(reads: DataFrame, contigs: DataFrame, ref_hits: DataF
         F.coalesce("reads_1", F.lit(0)).cast("bigint").alias("reads_1"),
         F.coalesce("reads_2", F.lit(0)).cast("bigint").alias("reads_2"),
         "n_contigs", "total_length", "n50", "gc_pct",
-        F.coalesce("mash_reference", F.lit("missing")).alias("mash_reference"),
+        absent("has_mash", "mash_reference", "missing"),
         "mash_distance",
-        F.coalesce("mash_organism", F.lit("missing")).alias("mash_organism"),
-        F.coalesce("ani_reference", F.lit("not identified")).alias("ani_reference"),
-        F.coalesce("ani_score", F.lit(0.0)).alias("ani_score"),
-        F.coalesce("ani_pct_aligned", F.lit(0.0)).alias("ani_pct_aligned"),
-        F.coalesce("kraken2_top_species", F.lit("NA")).alias("kraken2_top_species"),
-        F.coalesce("kraken2_percent", F.lit(0.0)).alias("kraken2_percent"),
+        absent("has_mash", "mash_organism", "missing"),
+        absent("has_ani", "ani_reference", "not identified"),
+        absent("has_ani", "ani_score", 0.0),
+        absent("has_ani", "ani_pct_aligned", 0.0),
+        absent("has_taxa", "kraken2_top_species", "NA"),
+        absent("has_taxa", "kraken2_percent", 0.0),
         F.coalesce("amr_genes", F.lit("none")).alias("amr_genes"),
         F.coalesce("virulence_genes", F.lit("none")).alias("virulence_genes"),
         "ref_genome_length",

@@ -166,7 +166,8 @@ def read_file_intake(spark, d, out_dir=None):
     log of undersized files with their sizes (``quarantine/run_name=…``) and the sample
     sheet of each run sorted by sample (``sheets/run_name=…``); returns the sheet rows."""
     o = _out(spark, out_dir, "read_intake")
-    files = require_nonempty(_t(spark, d, "read_files"), "no read file found")
+    files = _t(spark, d, "read_files")
+    require_nonempty(intake.classify_read_files(files), "no read file found")
     out_files.write_quarantine(intake.undersized_read_files(files), f"{o}/quarantine")
     sheet = stores.stored(intake.paired_read_files(files), f"{o}/table")
     out_files.write_sample_sheets(sheet, f"{o}/sheets")

@@ -31,7 +31,7 @@ fam AS (
     bool_or(family = 'blaOXA-24/40') AS o2440, bool_or(family = 'blaOXA-58') AS o58
   FROM fam GROUP BY run_name, wgs_id
 ), m AS (SELECT hai_wgs_id, min(specimen_key) AS specimen_key FROM sample_manifest GROUP BY hai_wgs_id)
-SELECT s.run_name, s.wgs_id, coalesce(m.specimen_key, 'missing') AS dshs_id, coalesce(s.species, 'missing') AS species,
+SELECT s.run_name, s.wgs_id, CASE WHEN m.specimen_key NOT IN ('', 'NA', 'N/A', 'null', 'NaN', 'nan', 'NULL', '#N/A') THEN m.specimen_key ELSE 'missing' END AS specimen_id, CASE WHEN s.species NOT IN ('', 'NA', 'N/A', 'null', 'NaN', 'nan', 'NULL', '#N/A') THEN s.species ELSE 'missing' END AS species,
   CASE WHEN len(list_filter(syms, lambda x: starts_with(x, 'blaKPC'))) > 0 THEN 'DETECTED' ELSE 'NOT_DETECTED' END AS blaKPC,
   CASE WHEN len(list_filter(syms, lambda x: starts_with(x, 'blaNDM'))) > 0 THEN 'DETECTED' ELSE 'NOT_DETECTED' END AS blaNDM,
   CASE WHEN coalesce(o48, false) THEN 'DETECTED' ELSE 'NOT_DETECTED' END AS blaOXA_48,
@@ -40,14 +40,14 @@ SELECT s.run_name, s.wgs_id, coalesce(m.specimen_key, 'missing') AS dshs_id, coa
   CASE WHEN coalesce(o23, false) THEN 'DETECTED' ELSE 'NOT_DETECTED' END AS blaOXA_23,
   CASE WHEN coalesce(o2440, false) THEN 'DETECTED' ELSE 'NOT_DETECTED' END AS blaOXA_24_40,
   CASE WHEN coalesce(o58, false) THEN 'DETECTED' ELSE 'NOT_DETECTED' END AS blaOXA_58,
-  coalesce(hypervirulence_genes, 'missing') AS hypervirulence_genes, coalesce(mlst_1, 'missing') AS mlst_1,
-  coalesce(mlst_2, 'missing') AS mlst_2, coalesce(auto_qc_outcome, 'missing') AS auto_qc_outcome,
-  coalesce(auto_qc_failure_reason, 'missing') AS auto_qc_failure_reason, coalesce(estimated_coverage, 'missing') AS estimated_coverage,
-  coalesce(genome_length, 'missing') AS genome_length, coalesce(assembly_ratio_stdev, 'missing') AS assembly_ratio_stdev,
-  coalesce(scaffolds_over_500bp, 'missing') AS scaffolds_over_500bp, coalesce(gc_percent, 'missing') AS gc_percent,
+  CASE WHEN hypervirulence_genes NOT IN ('', 'NA', 'N/A', 'null', 'NaN', 'nan', 'NULL', '#N/A') THEN hypervirulence_genes ELSE 'missing' END AS hypervirulence_genes, CASE WHEN mlst_1 NOT IN ('', 'NA', 'N/A', 'null', 'NaN', 'nan', 'NULL', '#N/A') THEN mlst_1 ELSE 'missing' END AS mlst_1,
+  CASE WHEN mlst_2 NOT IN ('', 'NA', 'N/A', 'null', 'NaN', 'nan', 'NULL', '#N/A') THEN mlst_2 ELSE 'missing' END AS mlst_2, CASE WHEN auto_qc_outcome NOT IN ('', 'NA', 'N/A', 'null', 'NaN', 'nan', 'NULL', '#N/A') THEN auto_qc_outcome ELSE 'missing' END AS auto_qc_outcome,
+  CASE WHEN auto_qc_failure_reason NOT IN ('', 'NA', 'N/A', 'null', 'NaN', 'nan', 'NULL', '#N/A') THEN auto_qc_failure_reason ELSE 'missing' END AS auto_qc_failure_reason, CASE WHEN estimated_coverage NOT IN ('', 'NA', 'N/A', 'null', 'NaN', 'nan', 'NULL', '#N/A') THEN estimated_coverage ELSE 'missing' END AS estimated_coverage,
+  CASE WHEN genome_length NOT IN ('', 'NA', 'N/A', 'null', 'NaN', 'nan', 'NULL', '#N/A') THEN genome_length ELSE 'missing' END AS genome_length, CASE WHEN assembly_ratio_stdev NOT IN ('', 'NA', 'N/A', 'null', 'NaN', 'nan', 'NULL', '#N/A') THEN assembly_ratio_stdev ELSE 'missing' END AS assembly_ratio_stdev,
+  CASE WHEN scaffolds_over_500bp NOT IN ('', 'NA', 'N/A', 'null', 'NaN', 'nan', 'NULL', '#N/A') THEN scaffolds_over_500bp ELSE 'missing' END AS scaffolds_over_500bp, CASE WHEN gc_percent NOT IN ('', 'NA', 'N/A', 'null', 'NaN', 'nan', 'NULL', '#N/A') THEN gc_percent ELSE 'missing' END AS gc_percent,
   bl AS beta_lactam_genes, ot AS other_ar_genes,
-  coalesce(taxa_confidence, 'missing') AS taxa_confidence, coalesce(taxa_coverage, 'missing') AS taxa_coverage,
-  coalesce(taxa_source, 'missing') AS taxa_source, coalesce(kraken2_trimd, 'missing') AS kraken2_trimd,
-  coalesce(kraken2_weighted, 'missing') AS kraken2_weighted, s.id
+  CASE WHEN taxa_confidence NOT IN ('', 'NA', 'N/A', 'null', 'NaN', 'nan', 'NULL', '#N/A') THEN taxa_confidence ELSE 'missing' END AS taxa_confidence, CASE WHEN taxa_coverage NOT IN ('', 'NA', 'N/A', 'null', 'NaN', 'nan', 'NULL', '#N/A') THEN taxa_coverage ELSE 'missing' END AS taxa_coverage,
+  CASE WHEN taxa_source NOT IN ('', 'NA', 'N/A', 'null', 'NaN', 'nan', 'NULL', '#N/A') THEN taxa_source ELSE 'missing' END AS taxa_source, CASE WHEN kraken2_trimd NOT IN ('', 'NA', 'N/A', 'null', 'NaN', 'nan', 'NULL', '#N/A') THEN kraken2_trimd ELSE 'missing' END AS kraken2_trimd,
+  CASE WHEN kraken2_weighted NOT IN ('', 'NA', 'N/A', 'null', 'NaN', 'nan', 'NULL', '#N/A') THEN kraken2_weighted ELSE 'missing' END AS kraken2_weighted, s.id
 FROM s LEFT JOIN oxa ON oxa.run_name = s.run_name AND oxa.wgs_id = s.wgs_id
   LEFT JOIN m ON m.hai_wgs_id = s.wgs_id

@@ -53,9 +53,9 @@ SELECT u.sample, coalesce(reads_1, 0) AS reads_1, coalesce(reads_2, 0) AS reads_
   coalesce(mash_reference, 'missing') AS mash_reference, mash_distance,
   coalesce(CASE WHEN len(string_split(mash_reference, '_')) >= 3
                 THEN split_part(mash_reference, '_', 2) || ' ' || split_part(mash_reference, '_', 3) ELSE 'missing' END, 'missing') AS mash_organism,
-  coalesce(ani_reference, 'not identified') AS ani_reference, coalesce(ani_score, 0) AS ani_score,
-  coalesce(ani_pct_aligned, 0) AS ani_pct_aligned, coalesce(kraken2_top_species, 'NA') AS kraken2_top_species,
-  coalesce(kraken2_percent, 0) AS kraken2_percent, coalesce(amr_genes, 'none') AS amr_genes,
+  coalesce(ani_reference, 'not identified') AS ani_reference, CASE WHEN ani.sample IS NULL THEN 0 ELSE ani_score END AS ani_score,
+  CASE WHEN ani.sample IS NULL THEN 0 ELSE ani_pct_aligned END AS ani_pct_aligned, coalesce(kraken2_top_species, 'NA') AS kraken2_top_species,
+  CASE WHEN kr.sample IS NULL THEN 0 ELSE kraken2_percent END AS kraken2_percent, coalesce(amr_genes, 'none') AS amr_genes,
   coalesce(virulence_genes, 'none') AS virulence_genes, ref_genome_length
 FROM u LEFT JOIN rc USING (sample) LEFT JOIN asm USING (sample) LEFT JOIN mash USING (sample) LEFT JOIN ani USING (sample)
   LEFT JOIN kr USING (sample) LEFT JOIN gl USING (sample) LEFT JOIN ref USING (sample)

@@ -113,7 +113,7 @@ def read_fasta(spark: SparkSession, paths) -> DataFrame:
     rec = raw.select(F.regexp_replace("value", "^>", "").alias("r"), "f").filter(F.col("r") != "")
     first_nl = F.instr("r", "\n")
     header = F.regexp_replace(F.when(first_nl > 0, F.substring("r", 1, first_nl - 1)).otherwise(F.col("r")), "\r$", "")
-    body = F.when(first_nl > 0, F.substring("r", first_nl + 1, 1 << 30)).otherwise(F.lit(""))
+    body = F.when(first_nl > 0, F.substr(F.col("r"), first_nl + 1)).otherwise(F.lit(""))
     return rec.select(
         F.substring_index(base_name("f"), ".", 1).alias("sample"),
         F.substring_index(header, " ", 1).alias("contig_id"),

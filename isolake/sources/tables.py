@@ -3,10 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest dimension (in rows) that is broadcast to every task; above it the join shuffles.
-BROADCAST_MAX_ROWS = 200_000
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -14,24 +10,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def small_dimension(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast join for ``df`` only after checking it holds at most
-    ``max_rows`` rows; a larger table is returned unhinted and is joined by shuffle
-    (or broadcast by adaptive execution if it turns out small at run time)."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` spread round-robin over the cluster's cores when its scan yields fewer
-    input splits than there are cores (a small input, e.g. a file of a few row groups),
-    so heavy per-row work is not left to a few tasks; an input that already has at
-    least that many splits is returned as is, with no shuffle. Apply it after the
-    projection, so only the needed columns move."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def require_nonempty(df: DataFrame, message: str) -> DataFrame:
     """Raise ``ValueError(message)`` when ``df`` has no rows (one bounded job)."""
     if df.isEmpty():

@@ -203,14 +203,14 @@ def test_sample_report_html_holds_each_passed_sample_gene_table(spark, data_root
     docs = {(r.run_name, r.wgs_id): r.html for r in jobs.sample_report_html(spark, d, report_date="2025-01-31").collect()}
     rep = {}
     for r in jobs.gene_report(spark, d).collect():
-        if not r.wgs_id.startswith("CON"):
-            rep.setdefault((r.run_name, r.wgs_id), []).append((r.gene_symbol, r.product_name))
+        rep.setdefault((r.run_name, r.wgs_id), []).append((r.gene_symbol, r.product_name))
     assert set(docs) == set(rep)
     for key, doc in docs.items():
-        assert "<h2>Report date: 2025-01-31</h2>" in doc and f"<h2>WGS ID: {html.escape(key[1], quote=True)}</h2>" in doc
+        assert "<dd>2025-01-31</dd>" in doc and f"<dt>Sample</dt><dd>{html.escape(key[1], quote=True)}</dd>" in doc
+        assert not re.search("<dd>(NA|N/A|nan|)</dd>", doc)
         cells = re.findall(r"<tr><td>(.*?)</td><td>(.*?)</td></tr>", doc)
         assert [(html.unescape(a), html.unescape(b)) for a, b in cells] == sorted(rep[key]), key
-        assert doc.endswith("</footer>")
+        assert doc.endswith("</footer>\n</article>")
 
 
 def test_gff_attribute_values_are_decoded(spark, scratch):
