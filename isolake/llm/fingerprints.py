@@ -12,6 +12,8 @@ empty fingerprint; two of these are alike (1), one of these and any other is not
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -101,12 +103,17 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
     return float((placed & (a[0, common] <= last)).sum() / n)
 
 
+@lru_cache(12_000)  # copies, and texts that several columns hold
+def _made(text: str | None) -> str:
+    return written(anchors(text))
+
+
 def fingerprint(text: Column) -> Column:
     """The fingerprint of a text column; equal texts have equal fingerprints."""
 
     @F.arrow_udf("string")
     def made(texts: pa.Array) -> pa.Array:
-        return pa.array((written(anchors(t.as_py())) for t in texts), pa.string())
+        return pa.array((_made(t.as_py()) for t in texts), pa.string())
 
     return made(text)
 
