@@ -50,7 +50,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     link that is left stops being a node, so the rounds end; their number grows with the
     logarithm of a component's size. Rounds are tables in the shared store folder."""
     tables = _Tables(links.sparkSession)
-    links = links.filter("a is not null and b is not null")
+    links = tables.keep(links.filter("a is not null and b is not null"), "component-input")  # read twice
     edges = tables.keep(links.filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "component-links")
     labels = tables.keep(links.select(F.col("a").alias("node")).union(links.select("b")).distinct().withColumn("component", F.col("node")), "component-labels")
     while not edges.isEmpty():
