@@ -96,3 +96,14 @@ def report_columns(lines: DataFrame, names: list[str], default: str = NA) -> Dat
         v = F.when((F.col("n") > 1) & (pos > 0), F.try_element_at(vals, pos))
         picked.append(_or_default(v, default).alias(name))
     return g.select("sample", *picked)
+
+
+def shigella_predictions(lines: DataFrame, log: DataFrame) -> DataFrame:
+    """(sample, predictions, lac_cad): the second field of every report line that doesn't contain
+    'prediction', in line order and comma-joined, and the first line of the tool's log that names lac or
+    cad; 'none' where there is nothing."""
+    field = F.coalesce(F.try_element_at(F.split("line", "\t"), F.lit(2)), F.lit(""))
+    kept = F.when(~F.col("line").contains("prediction"), F.struct("line_no", field.alias("v")))
+    found = lines.groupBy("sample").agg(F.array_join(F.transform(F.array_sort(F.collect_list(kept)), lambda x: x["v"]), ",").alias("p"))
+    named = log.filter(F.col("line").rlike("(?i)lac|cad")).groupBy("sample").agg(F.min_by("line", "line_no").alias("l"))
+    return found.join(named, "sample", "left").select("sample", _or_default(F.col("p"), NONE).alias("predictions"), F.coalesce("l", F.lit(NONE)).alias("lac_cad"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from isolake.functions.ids import wgs_id
 from isolake.operators import assembly, genes, genome, intake, kmers, pangenome, qc, reads, refs, report
-from isolake.operators import snp, submission, summaries, summary, surveillance, taxa
+from isolake.operators import snp, submission, summaries, summary, surveillance, taxa, typing
 from isolake.sinks import files as out_files
 from isolake.sinks import stores
 from isolake.sources.tables import read_table, require_nonempty
@@ -283,6 +283,32 @@ def sample_metrics_summary(spark, d, out_dir=None):
     return spark.read.parquet(f"{o}/summary")
 
 
+# --- typing reports -------------------------------------------------------------------
+
+def _report(spark, d, tool):
+    """Lines of one tool's reports, all samples together."""
+    return _t(spark, d, "tool_reports").filter(F.col("tool") == tool).select(F.col("tool").alias("file"), "sample", "line_no", "line")
+
+
+def serotype_labels(spark, d):
+    """Serotype of each reported sample; NA where the report has no line after its header."""
+    result = F.when(F.col("line_no") > 1, F.col("line")).otherwise("")
+    return typing.serotype_labels(_report(spark, d, "serotype").withColumn("line", result))
+
+
+def antigen_lists(spark, d):
+    return typing.antigen_lists(_report(spark, d, "antigen").filter("line_no > 1"))
+
+
+def shigella_predictions(spark, d):
+    return typing.shigella_predictions(_report(spark, d, "shigella"), _report(spark, d, "shigella_log"))
+
+
+def klebsiella_scores(spark, d):
+    """Virulence score and sequence type, wherever the tool's version puts their columns."""
+    return typing.report_columns(_report(spark, d, "klebsiella"), ["virulence_score", "ST"]).withColumnRenamed("ST", "sequence_type")
+
+
 # --- k-mers, SNPs ---------------------------------------------------------------------
 
 def kmer_sketch(spark, d):

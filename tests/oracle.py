@@ -14,7 +14,7 @@ SQL_DIR = Path(jobs.__file__).parent / "sql"
 
 TABLES = [
     "run_summaries", "sample_manifest", "gene_catalog", "genome_sizes", "read_files", "seq_reads", "contigs",
-    "gene_features", "gene_hits", "ref_hits", "taxa_reports", "core_alignment",
+    "gene_features", "gene_hits", "ref_hits", "taxa_reports", "core_alignment", "tool_reports",
 ]
 
 
