@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Pan-genome categories: (name, minimum share of samples), tried in order.
@@ -16,16 +16,11 @@ def named_cds(features: DataFrame) -> DataFrame:
 
 def gene_presence_absence(features: DataFrame) -> DataFrame:
     """One row per (gene, sample) present, with the gene's copies and sample count.
-    Rows are partitioned by gene once; the per-pair count and the per-gene window
-    both run on that partitioning."""
-    g = named_cds(features).repartition("gene")
-    per = g.groupBy("gene", "sample").agg(F.count(F.lit(1)).alias("c"))
-    w = Window.partitionBy("gene")
-    return per.select(
-        "gene", "sample",
-        F.sum("c").over(w).alias("n_copies"),
-        F.count(F.lit(1)).over(w).alias("n_samples"),
-    )
+    Copies are counted per pair first and the pairs are totalled per gene, each with partial counts before
+    its shuffle, so a gene that every sample carries isn't left to one task."""
+    per = named_cds(features).groupBy("gene", "sample").agg(F.count(F.lit(1)).alias("c"))
+    totals = per.groupBy("gene").agg(F.sum("c").alias("n_copies"), F.count(F.lit(1)).alias("n_samples"))
+    return per.join(totals, "gene").select("gene", "sample", "n_copies", "n_samples")
 
 
 def _gene_counts(features: DataFrame) -> DataFrame:
