@@ -386,29 +386,28 @@ def manifest_audit(spark, d):
 
 # --- stored tables ----------------------------------------------------------------------
 
-def qc_store_upsert(spark, d):
-    """Apply each run's summary rows as one load, in landed order, to a fresh versioned
-    store, then return the current version."""
-    path = stores.new_store_path(spark, "qc_store")
+def qc_store_upsert(spark, d, store=None):
+    """Apply the landed summary rows as one load to the QC store at ``store`` (by default a new one), then
+    return its current rows."""
+    path = _out(spark, store, "qc_store")
     stores.upsert_qc_store(spark, path, qc.qc_store_rows(_t(spark, d, "run_summaries")))
     return stores.read_version(spark, path)
 
 
-def results_append(spark, d, analysis_date=None):
-    """Append every run's distinct QC rows to a fresh results table (runs already stored
-    are refused), then return the table."""
-    path = stores.new_store_path(spark, "results")
+def results_append(spark, d, analysis_date=None, store=None):
+    """Append every run's distinct QC rows to the results table at ``store`` (by default a new one); runs
+    it already holds are refused. Returns the table."""
+    path = _out(spark, store, "results")
     date = F.current_date() if analysis_date is None else F.lit(analysis_date).cast("date")
     rows = _t(spark, d, "run_summaries").distinct().select(
         wgs_id("id").alias("wgs_id"), "run_name", "id", "auto_qc_outcome", "species", date.alias("analysis_date")
     )
     stores.append_runs(spark, path, rows)
-    return spark.read.parquet(path).select("wgs_id", "run_name", "id", "auto_qc_outcome", "species", "analysis_date")
+    return stores.read_runs(spark, path)
 
 
-def manifest_replace(spark, d):
-    path = stores.new_store_path(spark, "manifest")
-    sheet = surveillance.last_written_sheet(_t(spark, d, "sample_manifest"))
-    stores.replace_table(sheet, path)
-    return spark.read.parquet(path)
-
+def manifest_replace(spark, d, store=None):
+    """Replace the specimen manifest at ``store`` (by default a new one) by the sheet written last."""
+    path = _out(spark, store, "manifest")
+    stores.replace_table(surveillance.last_written_sheet(_t(spark, d, "sample_manifest")), path)
+    return stores.read_replaced(spark, path)

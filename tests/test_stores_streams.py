@@ -1,10 +1,12 @@
 """Stored tables and streaming jobs: round trips, idempotence and restarts."""
 
 import datetime as dt
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from isolake.operators import intake, qc
+from isolake.plans import jobs
 from isolake.sinks import stores
 from isolake.streaming import summaries as S
 
@@ -45,7 +47,56 @@ def test_append_refuses_stored_runs(spark, scratch):
     rows = summary_rows(spark).distinct().select("run_name", "id")
     stores.append_runs(spark, path, rows)
     stores.append_runs(spark, path, rows)
-    assert spark.read.parquet(path).count() == rows.count()
+    assert stores.read_runs(spark, path).count() == rows.count()
+
+
+def cut_short(path):
+    """Make a finished write look like one whose last files never came."""
+    newest = max(Path(path).iterdir(), key=lambda f: f.name)
+    (newest / "_SUCCESS").unlink()
+    next(newest.glob("*.parquet")).unlink()
+
+
+def test_a_write_cut_short_is_done_again(spark, scratch):
+    rows = qc.qc_store_rows(summary_rows(spark))
+    stores.upsert_qc_store(spark, f"{scratch}/store", rows, version=1)
+    cut_short(f"{scratch}/store/loads")
+    assert stores.read_version(spark, f"{scratch}/store") is None
+    for _ in range(2):
+        assert stores.upsert_qc_store(spark, f"{scratch}/store", rows, version=1) == 1
+    assert sorted(stores.read_version(spark, f"{scratch}/store").collect()) == sorted(qc.newest_per_sample(rows).collect())
+
+    runs = rows.select("run_name", "id")
+    stores.append_runs(spark, f"{scratch}/runs", runs)
+    cut_short(f"{scratch}/runs/appends")
+    stores.append_runs(spark, f"{scratch}/runs", runs)
+    assert sorted(stores.read_runs(spark, f"{scratch}/runs").collect()) == sorted(runs.collect())
+
+    first, second = runs.limit(1), runs.limit(2)
+    stores.replace_table(first, f"{scratch}/sheet")
+    stores.replace_table(second, f"{scratch}/sheet")
+    assert stores.read_replaced(spark, f"{scratch}/sheet").count() == 2
+    cut_short(f"{scratch}/sheet/replaced")
+    assert stores.read_replaced(spark, f"{scratch}/sheet").count() == 1
+
+
+def test_folded_loads_keep_every_version(spark, scratch, monkeypatch):
+    monkeypatch.setattr(stores, "FOLD", 2)
+    rows = qc.qc_store_rows(summary_rows(spark)).distinct().orderBy("landed_at", "id").collect()
+    schema = qc.qc_store_rows(summary_rows(spark)).schema
+    for row in rows:
+        stores.upsert_qc_store(spark, scratch, spark.createDataFrame([row], schema))
+    for version in range(1, len(rows) + 1):
+        want = qc.newest_per_sample(spark.createDataFrame(rows[:version], schema))
+        assert sorted(stores.read_version(spark, scratch, version).collect()) == sorted(want.collect())
+
+
+def test_jobs_called_twice_on_one_store(spark, scratch):
+    summary_rows(spark).write.parquet(f"{scratch}/run_summaries.parquet")
+    for job in (jobs.qc_store_upsert, jobs.results_append):
+        store = f"{scratch}/{job.__name__}"
+        once = sorted(job(spark, scratch, store=store).collect())
+        assert sorted(job(spark, scratch, store=store).collect()) == once
 
 
 def test_streams_restart_without_duplicates(spark, scratch):
