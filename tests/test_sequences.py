@@ -105,7 +105,9 @@ def brute_snps(seqs):
     return out
 
 
-def test_snp_distance_matrix_and_clusters(spark):
+@pytest.mark.parametrize("chunk", [64, 10_000])
+def test_snp_distance_matrix_and_clusters(spark, monkeypatch, chunk):
+    monkeypatch.setattr(snp, "CHUNK", chunk)
     rng = random.Random(3)
     base = random_genome(rng, 300)
     rows = []
@@ -142,6 +144,8 @@ def test_snp_distance_matrix_and_clusters(spark):
         for (a, b), v in brute_snps(seqs).items():
             want[(c, a, b)] = v
     assert got == want
+    alone = {(r.cluster, r.sample_a, r.sample_b): r.snps for r in snp.snp_counts(df).collect()}
+    assert alone == {pair: snps for pair, (snps, _) in want.items()}
 
     labelled = snp.snp_clusters(snp.snp_distance_matrix(df), max_snps=15, samples=df.select("cluster", "sample")).collect()
     groups = {(r.cluster, r.sample): (r.group_id, r.group_size) for r in labelled}
