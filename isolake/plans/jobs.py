@@ -19,11 +19,24 @@ from isolake.operators import assembly, genes, genome, intake, kmers, pangenome,
 from isolake.operators import snp, submission, summaries, summary, surveillance, taxa, typing
 from isolake.sinks import files as out_files
 from isolake.sinks import stores
-from isolake.sources.tables import read_table, require_nonempty
+from isolake.sources.tables import read_optional, read_table, require_nonempty
+
+
+#: Tables that a lab may not have, with the columns the jobs read.
+OPTIONAL = {
+    "sample_manifest": "hai_wgs_id string, specimen_key string, source_site string, submitter string, sheet_name string, loaded_at timestamp_ntz",
+    "genome_sizes": "organism string, median_genome_size long",
+    "seq_reads": "sample string, run_name string, mate int, idx long, read_name string, seq string, qual string",
+    "contigs": "sample string, contig_id string, seq string",
+    "gene_hits": "sample string, contig_id string, start long, stop long, strand string, gene_symbol string, sequence_name string, element_type string, class_name string, method string, coverage_pct double, identity_pct double, closest_name string",
+    "ref_hits": "sample string, tool string, reference string, distance double, p_value double, shared_hashes string, ani double, matched_frags long, total_frags long",
+    "taxa_reports": "sample string, line_no int, percent string, clade_reads long, direct_reads long, rank_code string, name string",
+}
 
 
 def _t(spark: SparkSession, d: str, name: str) -> DataFrame:
-    return read_table(spark, d, name)
+    """A table of the folder. Without an optional one, or one of its columns, jobs go on with their defaults."""
+    return read_optional(spark, d, name, OPTIONAL[name]) if name in OPTIONAL else read_table(spark, d, name)
 
 
 def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
@@ -339,7 +352,7 @@ def snp_distance_matrix(spark, d, out_dir=None):
 
 def snp_clusters(spark, d):
     a = _t(spark, d, "core_alignment")
-    return snp.snp_clusters(snp.snp_distance_matrix(a), samples=a.select("cluster", "sample"))
+    return snp.snp_clusters(snp.snp_counts(a), samples=a.select("cluster", "sample"))
 
 
 # --- surveillance ---------------------------------------------------------------------

@@ -143,3 +143,21 @@ def test_read_file_intake(spark):
     unpaired = {(r.sample, r.path, r.mate) for r in intake.unpaired_read_files(df).collect()}
     assert unpaired == {("S2", files[2][0], 1), ("S3", files[4][0], 1), ("S3", files[5][0], 1),
                         ("S3", files[6][0], 2), ("S4", files[8][0], None)}
+
+
+def test_jobs_go_on_without_optional_tables(spark, scratch):
+    rows = summary_rows(spark)
+    for c in qc.QC_TAIL:
+        rows = rows if c in rows.columns else rows.withColumn(c, F.lit(None).cast("string"))
+    rows.write.parquet(f"{scratch}/run_summaries.parquet")
+    spark.createDataFrame([("blaKPC-2", "KPC-2", "blaKPC", "beta-lactamase KPC-2")], "allele string, gene string, gene_family string, product_name string").write.parquet(
+        f"{scratch}/gene_catalog.parquet")
+    spark.createDataFrame([("2024AB-00001", "c1", "ACGT" * 200)], "sample string, contig_id string, seq string").write.parquet(f"{scratch}/contigs.parquet")
+    assert {r.specimen_id for r in jobs.run_qc_table(spark, scratch).collect()} == {"missing"}
+    (row,) = jobs.sample_metrics_summary(spark, scratch).collect()
+    assert (row.sample, row.reads_1, row.n_contigs) == ("2024AB-00001", 0, 1)
+    assert (row.mash_reference, row.ani_score, row.kraken2_top_species, row.amr_genes) == ("missing", 0.0, "NA", "none")
+
+    # a manifest without specimen keys
+    spark.createDataFrame([("2024AB-00001",)], "hai_wgs_id string").write.parquet(f"{scratch}/sample_manifest.parquet")
+    assert {r.specimen_id for r in jobs.run_qc_table(spark, scratch).collect()} == {"missing"}
