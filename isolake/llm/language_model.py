@@ -2,17 +2,17 @@
 
 The model is learned from whole training texts in lower case (A-Z). Tokens are words and one end
 for each text. Unigram probabilities are add-one estimates, (c + 1) / (N + V + 1), so they and
-one unknown token sum to 1. Frequent runs of two and three frequent tokens refine them by absolute
-discounting: the probability that a context takes from its continuations goes to the shorter context.
+one unknown token sum to 1. Every run of two and three tokens that occurs in training refines them:
+a context seen c times keeps the share (1 + c) ** -0.5 for the next shorter context, and deals the rest
+to its continuations by their counts.
 
-Each kept context is a state of an automaton. An arc leads from a state over a token to the
-longest context that follows, and carries the token's probability; where a state lacks the
-token, its failure arc leads to the next shorter context and carries the probability that was
-set aside. A text is scored in one pass from left to right.
+Each context is a state of the automaton. An arc leads from a state over a token and carries the token's
+probability; where a state lacks the token, its failure arc leads to the next shorter context and
+carries the share kept for it.
 
-Which tokens and runs count as frequent is a share of all training tokens, so the automaton has
-at most 1 / share arcs of each length, however large the corpus. Rare words don't enter it;
-their exact counts are joined from the table of all word counts.
+The automaton grows with the corpus, so no task holds all of it. Texts are dealt into lots. Each lot sends
+the distinct runs of its texts, with their counts in training texts, to the tasks that sum them, and gets back
+the totals of just these runs: the states and arcs that its texts pass through.
 
 Null texts count as empty and consist of the end token. With no training texts every token has
 probability 1. Equal texts get equal scores.
@@ -20,177 +20,111 @@ probability 1. Equal texts get equal scores.
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from isolake.llm.words import parts
-from isolake.sinks.stores import cut_lineage
+from isolake.llm.words import mixed, parts
 
 #: The code of the token that ends a text.
 END = np.uint64(0)
-DISCOUNT = 0.5
-#: Least shares of all training tokens: of a token whose probability is sent to every task (others
-#: are joined), of a token that can be part of a run, and of a run that becomes an arc.
-SENT, LINKED, RUN = 3e-6, 1e-4, 5e-6
-_BITS = 20  # for the number of a linked token in the key of a run or an arc
-_MASK = (1 << _BITS) - 1
-
-
-def _tokens(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Token codes, and where the tokens of each text begin (one more at the end)."""
-    for t in parts(column):
-        codes, begins = t.words(lower=True)
-        yield np.insert(codes, begins[1:], END), begins + np.arange(len(begins))
-
-
-def _summed(texts: DataFrame, keys_of: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
-    """(key, n): how often each key occurs in ``texts`` (text), summed in the tasks first.
-    ``keys_of`` makes the keys of consecutive texts from their tokens."""
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            if found := [keys_of(*t) for t in _tokens(b.column(0))]:
-                key, n = np.unique(np.concatenate(found), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(n.astype(np.int64))], ["key", "n"])
-
-    return texts.select("text").mapInArrow(counted, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-
-
-@dataclass
-class Automaton:
-    """States are numbered: 0 is the empty context, 1 to the number of linked tokens are the contexts
-    of one token, higher ones those of two."""
-
-    arcs: dict[int, tuple[int, float]]  # by state << _BITS | token: the next state and log10 probability
-    fail: list[int]  # the next shorter context
-    set_aside: list[float]  # log10 of the probability left for it
-
-    def run(self, tokens: list[int], alone: list[float]) -> float:
-        """The log10 probability of a text from left to right. ``tokens`` has the number of each
-        linked token and 0 for others, ``alone`` the log10 probability of each without context."""
-        arcs, fail, set_aside = self.arcs, self.fail, self.set_aside
-        state, total = 0, 0.0
-        for token, log_p in zip(tokens, alone, strict=True):
-            while state:
-                if token and (arc := arcs.get(state << _BITS | token)):
-                    state, log_p = arc
-                    break
-                total += set_aside[state]
-                state = fail[state]
-            else:
-                state = token
-            total += log_p
-        return total
-
-
-@dataclass
-class LanguageModel:
-    counts: DataFrame  # (key, n) of all training tokens
-    n_tokens: int
-    n_distinct: int
-    tokens: np.ndarray  # codes of the tokens sent to every task, sorted
-    log_p: np.ndarray  # their log10 probabilities without context
-    number: np.ndarray  # their numbers as linked tokens, else 0
-    automaton: Automaton
-
-
-def _numbered(tokens: np.ndarray, number: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Place of each code in the sorted ``tokens``, and whether it is there."""
-    at = np.minimum(np.searchsorted(tokens, codes), len(tokens) - 1)
-    return at, tokens[at] == codes
-
-
-def _run_keys(tokens: np.ndarray, number: np.ndarray, codes: np.ndarray, begins: np.ndarray) -> np.ndarray:
-    """Keys of all runs of two and of three linked tokens inside one text."""
-    at, known = _numbered(tokens, number, codes)
-    one = np.where(known, number[at], 0).astype(np.int64)
-    last = np.zeros(len(codes), bool)
-    last[begins[1:] - 1] = True  # a text's end token begins no run
-    two = (one[:-1] << _BITS | one[1:])[pair := (one[:-1] > 0) & (one[1:] > 0) & ~last[:-1]]
-    i = np.flatnonzero(pair[:-1] & pair[1:])
-    return np.concatenate([two, one[i] << 2 * _BITS | one[i + 1] << _BITS | one[i + 2]])
-
-
-def learn(texts: DataFrame) -> LanguageModel:
-    """The model of ``texts`` (text)."""
-    counts = cut_lineage(_summed(texts, lambda codes, _: codes), "token-counts")
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    sent = counts.filter(F.col("n") >= SENT * total).toArrow()
-    codes, n = sent["key"].to_numpy().view(np.uint64), sent["n"].to_numpy()
-    order = np.argsort(codes)
-    codes, n = codes[order], n[order]
-    linked = n >= LINKED * total
-    number = np.where(linked, np.cumsum(linked), 0)
-    log_p = np.log10((n + 1) / (total + distinct + 1))
-    if not total:
-        return LanguageModel(counts, 0, 0, np.zeros(1, np.uint64), np.zeros(1), np.zeros(1, np.int64), Automaton({}, [0], [0.0]))
-    runs = _summed(texts, lambda c, begins: _run_keys(codes, number, c, begins)).filter(F.col("n") >= max(2.0, RUN * total)).toArrow()
-    automaton = build_automaton(dict(zip(runs["key"].to_pylist(), runs["n"].to_pylist(), strict=True)), n[linked].tolist(), log_p[linked].tolist())
-    return LanguageModel(counts, total, distinct, codes, log_p, number, automaton)
-
-
-def build_automaton(runs: dict[int, int], counts: list[int], log_p: list[float]) -> Automaton:
-    """From the counts of frequent runs, and the counts and probabilities of linked tokens 1, 2, ..."""
-    contexts = {t: t for t in range(1, len(counts) + 1)}  # one or two tokens, as in a run's key
-    seen = dict(enumerate(counts, 1))
-    runs = {k: n for k, n in sorted(runs.items()) if k >> _BITS in seen or k >> _BITS in runs}
-    for run in runs:
-        if run >> 2 * _BITS:
-            contexts.setdefault(run >> _BITS, len(contexts) + 1)
-    fail, left = [0] * (len(contexts) + 1), [1.0] * (len(contexts) + 1)
-    for context, state in contexts.items():
-        fail[state] = context & _MASK if context >> _BITS else 0
-    for run, n in runs.items():
-        context = run >> _BITS
-        left[contexts[context]] -= (n - DISCOUNT) / (runs[context] if context >> _BITS else seen[context])
-    p: dict[int, float] = {}
-    arcs: dict[int, tuple[int, float]] = {}
-    for run, n in runs.items():  # runs of two come first
-        context, token = run >> _BITS, run & _MASK
-        shorter = run & (1 << 2 * _BITS) - 1
-        if context >> _BITS:
-            below = p.get(shorter, left[context & _MASK] * 10 ** log_p[token - 1])
-        else:
-            below = 10 ** log_p[token - 1]
-        state = contexts[context]
-        p[run] = (n - DISCOUNT) / (runs[context] if context >> _BITS else seen[context]) + left[state] * below
-        arcs[state << _BITS | token] = contexts.get(shorter, token), math.log10(p[run])
-    return Automaton(arcs, fail, [math.log10(x) for x in left])
-
-
-def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` without its text, with n_tokens, n_known (tokens that occur in training), base_score
-    (log10 probability by single tokens) and score (by the model); such columns of ``docs`` are replaced.
-
-    One pass scores all but the rare tokens, whose counts are then joined. A rare token
-    is rare by its share of the corpus, so the join has no hot keys."""
-    sent = docs.sparkSession.sparkContext.broadcast((model.tokens, model.log_p, model.number, model.automaton))
-
-    @F.arrow_udf("struct<n_tokens:bigint,n_known:bigint,base_score:double,score:double,rare:array<bigint>>")
-    def scored(texts: pa.Array) -> pa.Array:
-        tokens, log_p, number, automaton = sent.value
-        out: list[dict] = []
-        for codes, begins in _tokens(texts):
-            at, known = _numbered(tokens, number, codes)
-            alone, one = np.where(known, log_p[at], 0.0), np.where(known, number[at], 0)
-            for i, j in zip(begins[:-1].tolist(), begins[1:].tolist(), strict=True):
-                rare = codes[i:j][~known[i:j]].view(np.int64)
-                a = alone[i:j]
-                out.append({"n_tokens": j - i, "n_known": j - i - len(rare), "base_score": float(a.sum()), "score": automaton.run(one[i:j].tolist(), a.tolist()), "rare": rare})
-        return pa.array(out, pa.struct([("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64()), ("rare", pa.list_(pa.int64()))]))
-
-    kept = [c for c in docs.columns if c not in ("text", "n_tokens", "n_known", "base_score", "score")]
-    first = docs.select(*kept, scored(F.col("text")).alias("_s")).withColumn("_row", F.monotonically_increasing_id())
-    first = cut_lineage(first, "scored-texts")
-    rare = first.select("_row", F.explode("_s.rare").alias("key")).join(model.counts, "key", "left").groupBy("_row").agg(
-        F.count("n").alias("_known"), F.sum(F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(float(model.n_tokens + model.n_distinct + 1)))).alias("_log_p"))
-    log_p = F.coalesce("_log_p", F.lit(0.0))
-    return first.join(rare, "_row", "left").select(
-        *kept, "_s.n_tokens", (F.col("_s.n_known") + F.coalesce("_known", F.lit(0))).alias("n_known"),
-        (F.col("_s.base_score") + log_p).alias("base_score"), (F.col("_s.score") + log_p).alias("score"))
+#: About how many bytes of text a lot has. Runs are summed in as many ranges as there are lots.
+LOT_BYTES = 12_000_000
+_STEP = np.uint64(0x9E3779B97F4A7C15)
+_SCORES = {"n_tokens": "long", "n_known": "long", "base_score": "double", "score": "double", "train_tokens": "long"}
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """Numbers byte by byte, all highest bytes first, compressed: small numbers take little room."""
+    raw = numbers.astype(numbers.dtype.newbyteorder(">")).view(np.uint8).reshape(len(numbers), -1).T.tobytes()
+    return len(raw).to_bytes(8) + pa.compress(raw, "zstd", asbytes=True)
+
+
+def _unpacked(packed: bytes, kind: str) -> np.ndarray:
+    raw = pa.decompress(packed[8:], int.from_bytes(packed[:8]), "zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(f">{kind}").ravel().astype(kind)
+
+
+def _runs(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Of all texts together: the sorted distinct runs of one to three tokens; which of them ends at each token,
+    by length; each token's place in its text; and where texts begin. Runs of one token are odd, others even. A run that would
+    begin before its text is 0."""
+    codes, sizes = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+    for chunk in texts.chunks:
+        for t in parts(chunk):
+            words, begins = t.words(lower=True)
+            codes.append(np.insert(words, begins[1:], END))
+            sizes.append(np.diff(begins) + 1)
+    one, size = np.concatenate(codes), np.concatenate(sizes)
+    begins = np.cumsum(size) - size
+    place = np.arange(len(one)) - np.repeat(begins, size)
+    runs = np.zeros((3, len(one)), np.uint64)
+    runs[0] = mixed(one) | np.uint64(1)
+    two = one[:-1] * _STEP + one[1:]
+    runs[1, 1:] = mixed(two) & ~np.uint64(1)
+    runs[2, 2:] = mixed(two[:-1] * _STEP + one[2:] + np.uint64(1)) & ~np.uint64(1)
+    for k in (1, 2):
+        runs[k, place < k] = 0
+    distinct, which = np.unique(runs, return_inverse=True)
+    return distinct, which.reshape(runs.shape), place, begins
+
+
+def _log_p(n: np.ndarray, place: np.ndarray, total: int, distinct: int) -> tuple[np.ndarray, np.ndarray]:
+    """log10 probabilities of tokens alone, and after up to two tokens before them. ``n`` has the
+    training counts of the runs of one, two and three tokens that end at each token."""
+    alone = p = (n[0] + 1) / (total + distinct + 1)
+    for k in (1, 2):
+        context = np.zeros(len(p))
+        context[1:] = n[k - 1, :-1]
+        context[place < k] = 0
+        left = (1 + context) ** -0.5
+        p = (1 - left) * n[k] / np.maximum(context, 1) + left * p
+    return np.log10(alone), np.log10(p)
+
+
+def score_texts(docs: DataFrame, trains: Column) -> DataFrame:
+    """``docs`` (doc_id, text, ...) without its text, scored by the model of the texts for which ``trains`` is true: n_tokens,
+    n_known (tokens that occur in training), base_score (log10 probability by single tokens), score (by
+    the model) and train_tokens (all training tokens); such columns of ``docs`` are replaced."""
+    kept = [c for c in docs.columns if c != "text" and c not in _SCORES]
+    lots = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // LOT_BYTES
+    lot = F.pmod(F.xxhash64("doc_id", "text"), F.lit(lots)).cast("int")  # copies are dealt by their ids
+    placed = docs.select(*kept, F.col("text").alias("_text"), F.coalesce(trains, F.lit(False)).alias("_trains"), lot.alias("_lot"))
+
+    def asked(rows: pa.Table) -> pa.Table:
+        runs, which, _, begins = _runs(rows["_text"])
+        weight = np.repeat(rows["_trains"].to_numpy().astype(bool), np.diff(np.append(begins, which.shape[1])))
+        n = np.bincount(which[:, weight].ravel(), minlength=len(runs)).astype(np.uint32)
+        n[runs == 0] = 0
+        ends = np.searchsorted(((runs >> np.uint64(32)) * np.uint64(lots)) >> np.uint64(32), np.arange(lots + 1))
+        cut = [slice(i, j) for i, j in zip(ends[:-1], ends[1:], strict=True)]
+        return pa.table({
+            "lot": pa.array([rows["_lot"][0].as_py()] * lots, pa.int32()), "range": pa.array(range(lots), pa.int32()),
+            "runs": pa.array([_packed(np.diff(runs[c], prepend=np.uint64(0))) for c in cut], pa.binary()), "n": pa.array([_packed(n[c]) for c in cut], pa.binary())})
+
+    def summed(rows: pa.Table) -> pa.Table:
+        runs = [np.cumsum(_unpacked(r.as_py(), "u8")) for r in rows["runs"]]
+        distinct, which = np.unique(np.concatenate(runs), return_inverse=True)
+        n = np.bincount(which, np.concatenate([_unpacked(r.as_py(), "u4") for r in rows["n"]]), len(distinct)).astype(np.uint64)
+        single = n[(distinct & np.uint64(1)) == 1]
+        ends = np.cumsum([len(r) for r in runs])
+        return pa.table({
+            "lot": rows["lot"], "range": rows["range"], "n": pa.array([_packed(n[w]) for w in np.split(which, ends[:-1])], pa.binary()),
+            "total": pa.array([int(single.sum())] * len(runs), pa.int64()), "distinct": pa.array([int((single > 0).sum())] * len(runs), pa.int64())})
+
+    def scored(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        _, which, place, begins = _runs(rows["_text"])
+        answers = answers.sort_by("range")
+        n = np.concatenate([_unpacked(a.as_py(), "u8") for a in answers["n"]])[which].astype(np.float64)
+        total, distinct = (sum(answers[c].to_pylist()) for c in ("total", "distinct"))
+        alone, p = _log_p(n, place, total, distinct)
+        found = [np.diff(np.append(begins, len(p))), np.add.reduceat((n[0] > 0).astype(np.int64), begins), np.add.reduceat(alone, begins), np.add.reduceat(p, begins), np.full(len(begins), total)]
+        return pa.table([*(rows[c] for c in kept), *map(pa.array, found)], [*kept, *_SCORES])
+
+    sums = placed.groupBy("_lot").applyInArrow(asked, "lot int, range int, runs binary, n binary").groupBy("range").applyInArrow(
+        summed, "lot int, range int, n binary, total long, distinct long")
+    schema = docs.select(*kept).schema
+    for name, kind in _SCORES.items():
+        schema = schema.add(name, kind)
+    return placed.groupBy("_lot").cogroup(sums.groupBy("lot")).applyInArrow(scored, schema)

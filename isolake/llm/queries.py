@@ -67,8 +67,7 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's probability under a language model learned from six folds out of seven."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     held_out = _fold(7) == 2
-    model = language_model.learn(docs.filter(~held_out))
-    return language_model.score_texts(docs.withColumn("held_out", held_out), model).withColumn("train_tokens", F.lit(model.n_tokens).cast("long"))
+    return language_model.score_texts(docs.withColumn("held_out", held_out), ~F.col("held_out"))
 
 
 def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
