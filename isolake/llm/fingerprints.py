@@ -3,7 +3,8 @@
 A run of RUN characters is a closed syncmer if the smallest hash among its inner runs of INNER
 characters lies at its first or last place. Whether a run is chosen depends on its own characters
 only, so shared passages give shared anchors whatever stands around them. A fingerprint keeps
-the ANCHORS anchors with the smallest hashes, with their positions.
+all anchors with a hash below BOUND, so their number grows with the text, and at least the ANCHORS
+smallest ones, with their positions.
 
 A text without a closed syncmer (as one shorter than RUN characters) has one anchor, its own
 hash. Null and empty texts have an
@@ -23,6 +24,10 @@ from pyspark.sql import functions as F
 from isolake.llm.words import mixed
 
 RUN, INNER, ANCHORS = 11, 4, 64
+#: One closed syncmer in 64 has a smaller hash (of 48 bits): about one in 256 characters.
+BOUND = 1 << 42
+#: Neighbouring common anchors belong together if their distance differs by no more than SLACK characters and an eighth.
+SLACK = 16
 _BASE = 0x9E3779B97F4A7C15
 #: Characters hashed at a time; neighbouring parts overlap, so the result is that of the whole.
 PART = 500_000
@@ -60,12 +65,15 @@ def anchors(text: str | None) -> np.ndarray:
     for start in range(0, len(chars) - RUN + 1, PART):
         at, h = _syncmers(chars[start : start + PART + RUN - 1])
         if len(h) > 4 * ANCHORS:  # repeats may fill places, so more than enough are kept at first
-            few = np.argpartition(h, 4 * ANCHORS)[: 4 * ANCHORS]
+            few = np.flatnonzero(h < np.uint64(BOUND << 16))
+            if len(few) < 4 * ANCHORS:
+                few = np.argpartition(h, 4 * ANCHORS)[: 4 * ANCHORS]
             few = few if len(np.unique(h[few])) > ANCHORS else np.arange(len(h))
             at, h = at[few], h[few]
         both = np.concatenate([best, np.stack([h >> np.uint64(16), at.astype(np.uint64) + np.uint64(start)])], axis=1)
         both = both[:, np.lexsort(both[::-1])]
-        best = both[:, np.diff(both[0], prepend=both[0, :1] + np.uint64(1)) != 0][:, :ANCHORS]
+        best = both[:, np.diff(both[0], prepend=both[0, :1] + np.uint64(1)) != 0]
+        best = best[:, : max(ANCHORS, int(np.searchsorted(best[0], np.uint64(BOUND))))]
     if not best.shape[1]:
         whole = xxhash.xxh64_intdigest(text.encode("utf-8", "surrogatepass"))
         best = np.array([[whole >> 16], [0]], np.uint64)
@@ -86,7 +94,8 @@ def read(fingerprint: str | None) -> np.ndarray:
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
     """Share (0 to 1) of the anchors of both texts that they have in common at matching
     positions: of the smallest hashes of both, those held by both and moved by the same distance
-    as another common anchor. A single common anchor counts if it is all that a text has."""
+    as another common anchor, or by nearly the same as the common anchor before or after it, so that
+    scattered edits cost only the anchors they touch. A single common anchor counts if it is all that a text has."""
     if not a.shape[1] or not b.shape[1]:
         return float(a.shape[1] == b.shape[1])
     if a.shape == b.shape and (a == b).all():
@@ -99,6 +108,10 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
     moved = b[1, i[common]].astype(np.int64) - a[1, common].astype(np.int64)
     in_order = np.sort(moved)
     votes = np.searchsorted(in_order, moved, "right") - np.searchsorted(in_order, moved, "left")
+    by_place = np.argsort(a[1, common])
+    gaps = np.diff(a[1, common][by_place].astype(np.int64))
+    together = np.flatnonzero(np.abs(np.diff(moved[by_place])) <= SLACK + gaps // 8)
+    votes[by_place[together]] = votes[by_place[together + 1]] = 2
     placed = (votes > 1) | (min(a.shape[1], b.shape[1]) == 1)
     return float((placed & (a[0, common] <= last)).sum() / n)
 

@@ -142,6 +142,15 @@ def test_likeness_follows_shared_text():
     assert near(a, b[:50] + a) > 0.8  # a passage counts wherever it stands
 
 
+def test_scattered_edits_leave_long_texts_alike():
+    rng = random.Random(3)
+    text = "".join(rng.choice("abcdefghij klmnop") for _ in range(200_000))
+    edited = "".join(text[i : i + 200] + "#" for i in range(0, len(text), 200))
+    a, b = fingerprints.anchors(text), fingerprints.anchors(edited)
+    assert fingerprints.likeness(a, b) > 0.8
+    assert a.shape[1] > 5 * fingerprints.anchors(text[:20_000]).shape[1]
+
+
 def test_long_texts_are_hashed_in_parts(monkeypatch):
     text = " ".join(hashlib.md5(str(i).encode()).hexdigest() for i in range(300))
     whole = fingerprints.anchors(text)
