@@ -71,8 +71,8 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Groups of documents that share nine tenths of their three-word sequences."""
-    groups = similar_documents.similar_documents(read_table(spark, tables_dir, "documents"), n=3, percent=90)
+    """Documents that share nine tenths of their three-word sequences: their groups and every link."""
+    groups = similar_documents.similar_documents(read_table(spark, tables_dir, "documents"), n=3, percent=90, links=True)
     return groups.withColumnRenamed("n_ngrams", "n_shingles")
 
 
