@@ -35,7 +35,12 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _LOGIN = re.compile(r"[^\s/?#@:]++:[^\s/?#@]++@[A-Za-z0-9.-]++")
 _SCHEME = re.compile(r"[A-Za-z][A-Za-z0-9+.-]*\Z")
-_ACCOUNT = re.compile(r"""["']?\s{0,3}(?:[:=#]|no\.?)\s{0,3}["']?([A-Za-z0-9_+/-]{8,}+)""")
+#: Cues whose value behind a colon or an equals sign can be any characters.
+_CREDENTIALS = frozenset(ACCOUNT_CUES) - {"account", "iban"}
+_CREDENTIAL = re.compile(r"""["']?\s{0,3}[:=]\s{0,3}["']?([^\s"']++)""")
+_GAP = re.compile(r"""(?:[\s"':=#]|(?:number|no|nr|num|id|is)(?![a-z])\.?){1,12}+""", re.IGNORECASE)
+_ACCOUNT = re.compile(r"[0-9](?:[ -]?[0-9]){7,}+(?![A-Za-z0-9_+/-])|[A-Za-z0-9_+/-]{8,}+")
+_IBAN = re.compile(r"[A-Za-z]{2}[0-9]{2}(?:[ -]?[A-Za-z0-9]{4}){2,7}(?:[ -]?[A-Za-z0-9]{1,3})?(?![A-Za-z0-9])")
 
 
 @cache
@@ -45,7 +50,7 @@ def _anchors() -> ahocorasick.Automaton:
         found.add_word(anchor, "digit" if anchor.isdigit() else anchor)
     for cue in ACCOUNT_CUES:
         for form in {cue, cue.capitalize(), cue.upper()}:
-            found.add_word(form, "cue")
+            found.add_word(form, "credential" if cue in _CREDENTIALS else "account")
     found.make_automaton()
     return found
 
@@ -59,6 +64,30 @@ def _is_ip(value: str) -> bool:
     return all(len(p := part.lstrip("0")) <= 3 and int(p or 0) <= 255 for part in value.split("."))
 
 
+def _iban_end(text: str, start: int) -> int | None:
+    """Where an IBAN with right check digits ends, written in one or in groups; words may follow it."""
+    m = _IBAN.match(text, start)
+    end = m.end() if m else start
+    while end - start >= 15:
+        value = "".join(c for c in text[start:end] if c.isalnum())
+        if int("".join(str(int(c, 36)) for c in value[4:] + value[:4])) % 97 == 1:
+            return end
+        end = max(text.rfind(" ", start, end), text.rfind("-", start, end))
+    return None
+
+
+def _account_value(text: str, start: int, credential: bool) -> tuple[int, int] | None:
+    """The value behind a cue that ends at ``start``."""
+    if credential and (m := _CREDENTIAL.match(text, start)):
+        return m.span(1)
+    if not (gap := _GAP.match(text, start)):
+        return None
+    if end := _iban_end(text, gap.end()):
+        return gap.end(), end
+    m = _ACCOUNT.match(text, gap.end())
+    return m.span() if m and any(c in "0123456789" for c in m[0]) else None  # a plain word is none
+
+
 def find_spans(text: str | None) -> list[tuple[str, int, int]]:
     """All spans of one text, by kind in the order of KINDS, then by start."""
     if not text:
@@ -96,11 +125,9 @@ def find_spans(text: str | None) -> list[tuple[str, int, int]]:
             if scheme and (m := _LOGIN.match(text, last + 1)):
                 found["login"].append(("login", scheme.start(), m.end()))
                 done["login"] = m.end()
-        elif last >= done["account"] and (m := _ACCOUNT.match(text, last + 1)):
-            # the value behind the cue; a plain word is none
-            if any(c in "0123456789" for c in m[1]):
-                found["account"].append(("account", m.start(1), m.end(1)))
-                done["account"] = m.end(1)
+        elif last >= done["account"] and (value := _account_value(text, last + 1, anchor == "credential")):
+            found["account"].append(("account", *value))
+            done["account"] = value[1]
     return [span for kind in KINDS for span in found[kind]]
 
 

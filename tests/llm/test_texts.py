@@ -84,6 +84,15 @@ def test_account_values_and_logins_are_added():
         ("account", "hunter2222"), ("account", "0123456789abcdef"), ("login", "https://eve:pw1@host.org")}
 
 
+@pytest.mark.parametrize(("text", "value"), [  # made-up values and the usual example IBANs
+    ("account number: 12345678.", "12345678"), ("Account 1234 5678 90 is", "1234 5678 90"), ("account no. 12345678", "12345678"),
+    ("IBAN DE89370400440532013000", "DE89370400440532013000"), ("IBAN: DE89 3704 0044 0532 0130 00 and", "DE89 3704 0044 0532 0130 00"),
+    ("iban AT61 1904 3002 3457 3201 was used", "AT61 1904 3002 3457 3201"), ("password: p@ss!w0rd#1 x", "p@ss!w0rd#1"),
+    ('"password": "correct.horse"', "correct.horse"), ("the account manager", None), ("a token economy", None)])
+def test_whole_account_values_are_found(text, value):
+    assert [text[s:e] for k, s, e in personal_data.find_spans(text) if k == "account"] == [value] * (value is not None)
+
+
 def test_redaction_in_spark(spark):
     rows = _docs(spark, [None, "", "mail bob@x.org now", "clean"])
     got = rows.select(personal_data.redacted(F.col("text")).alias("t"), F.size(personal_data.personal_data(F.col("text"))).alias("n")).collect()
