@@ -2,10 +2,11 @@
 
 Each rule rejects documents whose measure is above a cutoff. Cutoffs are chosen on labelled
 documents, for every stratum (language) on its own: a cutoff is admitted only if an exact
-binomial test shows that the share of good documents above it is below ``max_rejected``. The
-tests of one stratum share the error probability ``error`` (Bonferroni), so with probability
-1 - error none of its admitted cutoffs rejects more good documents than allowed. Of the
-admitted cutoffs of a rule the lowest is taken; where none is admitted the rule is off.
+binomial test shows that the share of good documents above it is below the rule's part of
+``max_rejected``, which the rules share equally. The tests of one stratum share the error probability
+``error`` (Bonferroni), so with probability 1 - error all its rules together reject no more good documents
+than allowed. Of the admitted cutoffs of a rule the highest that rejects the most bad documents is taken; where
+none rejects any the rule is off.
 
 Null and empty texts have measures of 0. Strata may be null. A stratum without labelled
 documents has no cutoffs, and its documents pass.
@@ -115,22 +116,26 @@ def binomial_cdf(k: int, n: int, p: float) -> float:
 def cutoffs(labelled: DataFrame, max_rejected: float = 0.02, error: float = 0.05) -> DataFrame:
     """(stratum, symbols, ...): for each stratum a cutoff of every rule, null where it is off.
 
-    ``labelled`` has stratum, good (boolean) and the fields of MEASURES. Good documents are counted by
-    stratum, rule and step before they are gathered, so what is tested is small for any input."""
+    ``labelled`` has stratum, good (boolean) and the fields of MEASURES. Documents are counted by
+    stratum, label, rule and step before they are gathered, so what is tested is small for any input."""
     rules = F.explode(F.create_map(*[x for name, rule in RULES.items() for x in (F.lit(name), F.expr(rule))])).alias("rule", "value")
     steps = (
-        labelled.filter("good").select("stratum", rules)
-        .groupBy("stratum", "rule", F.ceil(F.col("value") * STEPS).alias("step")).agg(F.count(F.lit(1)).alias("n"))
+        labelled.filter("good is not null").select("stratum", "good", rules)
+        .groupBy("stratum", "good", "rule", F.ceil(F.col("value") * STEPS).alias("step")).agg(F.count(F.lit(1)).alias("n"))
     )
 
     def choose(of_stratum: pd.DataFrame) -> pd.DataFrame:
         out: dict = {"stratum": [of_stratum["stratum"].iloc[0]]}
         for name in RULES:
-            own = of_stratum[of_stratum["rule"] == name]
-            at = np.bincount(own["step"], own["n"], minlength=STEPS + 1)
-            above = at.sum() - np.cumsum(at)
-            safe = [k / STEPS for k in range(STEPS) if binomial_cdf(int(above[k]), int(at.sum()), max_rejected) <= error / (STEPS * len(RULES))]
-            out[name] = [min(safe, default=None)]
+            above, total = {}, {}
+            for good in (True, False):
+                own = of_stratum[(of_stratum["rule"] == name) & (of_stratum["good"] == good)]
+                at = np.bincount(own["step"], own["n"], minlength=STEPS + 1)
+                total[good] = int(at.sum())
+                above[good] = total[good] - np.cumsum(at)
+            safe = [k for k in range(STEPS) if binomial_cdf(int(above[True][k]), total[True], max_rejected / len(RULES)) <= error / (STEPS * len(RULES))]
+            best = max(safe, key=lambda k: (above[False][k], k), default=None)
+            out[name] = [None if best is None or not above[False][best] else best / STEPS]
         return pd.DataFrame(out)
 
     return steps.groupBy("stratum").applyInPandas(choose, f"stratum string, {', '.join(f'{name} double' for name in RULES)}")

@@ -41,7 +41,7 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measures of every document and whether it is kept: by fixed bounds on length and
     repetition, then by cutoffs set on the labelled documents of its language."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "lang", "text")
-    labels = read_table(spark, tables_dir, "labels").select("doc_id", (F.col("quality") == 1).alias("good")).filter("good")
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", (F.col("quality") == 1).alias("good"))
     labelled = docs.join(labels, "doc_id").select("good", F.col("lang").alias("stratum"), quality_rules.measures(F.col("text")).alias("m"))
     cutoffs = quality_rules.cutoffs(labelled.select("good", "stratum", "m.*"))
     measured = docs.select("doc_id", "lang", quality_rules.measures(F.col("text")).alias("m")).select("doc_id", "lang", "m.*")

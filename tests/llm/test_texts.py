@@ -122,6 +122,7 @@ def test_cutoffs_reject_few_good_documents_and_stay_off_without_evidence(spark):
     rng = random.Random(1)
     rows = [("en", True, 100, 500, rng.choice([0] * 99 + [200]), 0, 0) for _ in range(3000)]
     rows += [("few", True, 100, 500, 0, 0, 0)] * 5 + [(None, True, 100, 500, 0, 0, 0)] * 3000
+    rows += [(s, False, 100, 500, n, 0, 0) for s in ("en", "few", None) for n in (1, 200)]
     df = spark.createDataFrame(rows, "stratum string, good boolean, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long")
     got = {r.stratum: r for r in quality_rules.cutoffs(df, max_rejected=0.02).collect()}
     assert got["few"].symbols is None
@@ -131,6 +132,18 @@ def test_cutoffs_reject_few_good_documents_and_stay_off_without_evidence(spark):
     assert rejected <= 0.02
 
 
+def test_all_rules_together_keep_the_risk_and_catch_bad_documents(spark):
+    # each of three rules would reject another hundredth of the good documents
+    rows = [("en", True, 100, 500, 200 * (i % 100 == 0), 50 * (i % 100 == 1), 50 * (i % 100 == 2)) for i in range(6000)]
+    rows += [("en", False, 100, 500, 200, 50, 50)] * 50
+    rows += [("same", good, 100, 500, 0, 0, 0) for good in (True, False) for _ in range(3000)]
+    df = spark.createDataFrame(rows, "stratum string, good boolean, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long")
+    cut = quality_rules.cutoffs(df, max_rejected=0.02)
+    ok = df.join(cut, "stratum").filter("good and stratum = 'en'").select(quality_rules.passes({r: F.col(r) for r in quality_rules.RULES}).alias("ok"))
+    assert ok.filter("not ok").count() <= 0.02 * 6000
+    assert set(cut.filter("stratum = 'same'").first()[1:]) == {None}
+
+
 # --- fingerprints
 
 def test_fingerprints_of_odd_texts(spark):
