@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isolake.llm import language_model, mixing, packing, personal_data, quality_rules, similar_documents, token_files, toxicity
+from isolake.llm import decontamination, language_model, mixing, packing, personal_data, quality_rules, similar_documents, token_files, toxicity, vector_codes, whitening
 from isolake.llm.tokens import tokenizer_path
-from isolake.sinks.stores import new_store_path
+from isolake.sinks.stores import cut_lineage, new_store_path
 from isolake.sources.tables import read_table
 
 
@@ -88,3 +90,32 @@ def token_file_contents(spark: SparkSession, tables_dir: str) -> DataFrame:
     token_files.write_token_files(read_table(spark, tables_dir, "documents"), path, tokenizer_path("word_bpe_49k.json"), end=1)
     return token_files.read_token_files(spark, path).select(
         "doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def benchmark_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of each document's words lie in ten-word passages of benchmark items, and which items those are."""
+    docs, items = (read_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
+    found = decontamination.benchmark_spans(docs, items, size=10)
+    n_hit = decontamination.words_hit(F.col("spans"))
+    listed = F.array_join(F.array_sort(F.transform("items", lambda i: i.cast("string"))), ",")
+    return found.select(
+        "doc_id", F.col("n_words").cast("long").alias("n_words"), n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+        F.sha2(listed, 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
+
+
+def compressed_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector's code of eight half-bytes, its error and that of all vectors with its label."""
+    found, books = vector_codes.encode_vectors(read_table(spark, tables_dir, "embeddings"), "vec_id", "embedding")
+    digest = sha256(",".join(str(x) for book in books for x in book.ravel()).encode()).hexdigest()
+    code = F.array_join(F.transform("code", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "")
+    found = cut_lineage(found.select("row.vec_id", "row.label", code.alias("code"), "error"), "vector-codes")
+    of_label = found.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return found.join(of_label, F.col("label").eqNullSafe(F.col("of"))).select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector on the eight strongest directions of all, in standard deviations: a row for each direction."""
+    found = cut_lineage(whitening.whiten(read_table(spark, tables_dir, "embeddings"), "embedding", components=8), "whitened-vectors")
+    places = found.select(F.col("row.vec_id").alias("vec_id"), "n", "deviation", F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "on"))
+    return places.crossJoin(F.broadcast(whitening.identity_error(found))).select(
+        "vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "on.whitened", "on.explained", "identity_error")
