@@ -1,12 +1,12 @@
 """Quality rules whose cutoffs keep the rejection of good documents under a set risk.
 
-Each rule rejects documents whose measure is above a cutoff. Cutoffs are chosen on labelled
-documents, for every stratum (language) on its own: a cutoff is admitted only if an exact
-binomial test shows that the share of good documents above it is below the rule's part of
-``max_rejected``, which the rules share equally. The tests of one stratum share the error probability
-``error`` (Bonferroni), so with probability 1 - error all its rules together reject no more good documents
-than allowed. Of the admitted cutoffs of a rule the highest that rejects the most bad documents is taken; where
-none rejects any the rule is off.
+Each rule rejects documents whose measure is above a cutoff. In every stratum (language) the cutoffs of all rules
+are tightened together, step by step: at a step, each rule rejects the same share of the stratum's documents, labelled or
+not. An exact binomial test on the labelled good documents shows whether all rules together still reject less
+than ``max_rejected`` of them. Steps are tested in their fixed order up to the first that fails, so the chance that a stratum
+gets cutoffs that reject more is at most ``error``, however many rules and steps there are. Of the steps that passed, the
+loosest that rejects the most bad documents is taken. Where none rejects any, or with fewer than about 150 good
+documents, the rules are off.
 
 Null and empty texts have measures of 0. Strata may be null. A stratum without labelled
 documents has no cutoffs, and its documents pass.
@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isolake.llm.words import IS_WORD, Texts, mixed, parts, windows
+from isolake.sinks.stores import cut_lineage
 
 MEASURES = "struct<n_words:bigint,word_chars:bigint,n_symbols:bigint,n_dup_lines:bigint,n_repeat_words:bigint>"
 _IS_SYMBOL = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
@@ -37,8 +38,8 @@ RULES = {
     "short_words": "1 / greatest(word_chars / greatest(n_words, 1), 1)",
     "brevity": "1 / greatest(n_words, 1)",
 }
-#: Cutoffs tried for each rule: k / STEPS.
-STEPS = 50
+#: The share of a stratum's documents that a rule rejects at each step.
+SHARES = (0.001, 0.002, 0.005, 0.01, 0.02, 0.03, 0.05, 0.08, 0.12)
 
 
 def _repeats(text: np.ndarray, codes: np.ndarray) -> np.ndarray:
@@ -113,32 +114,34 @@ def binomial_cdf(k: int, n: int, p: float) -> float:
             return 1 - front * f if flip else front * f
 
 
-def cutoffs(labelled: DataFrame, max_rejected: float = 0.02, error: float = 0.05) -> DataFrame:
+def cutoffs(measured: DataFrame, max_rejected: float = 0.02, error: float = 0.05) -> DataFrame:
     """(stratum, symbols, ...): for each stratum a cutoff of every rule, null where it is off.
 
-    ``labelled`` has stratum, good (boolean) and the fields of MEASURES. Documents are counted by
-    stratum, label, rule and step before they are gathered, so what is tested is small for any input."""
-    rules = F.explode(F.create_map(*[x for name, rule in RULES.items() for x in (F.lit(name), F.expr(rule))])).alias("rule", "value")
-    steps = (
-        labelled.filter("good is not null").select("stratum", "good", rules)
-        .groupBy("stratum", "good", "rule", F.ceil(F.col("value") * STEPS).alias("step")).agg(F.count(F.lit(1)).alias("n"))
-    )
+    ``measured`` has stratum, good (boolean, null for documents without a label) and the fields of MEASURES. Labelled documents are counted by stratum, label and step before they are gathered, so what is tested is
+    small for any input."""
+    levels = F.array(*[F.lit(1 - share) for share in SHARES])
+    tails = measured.groupBy("stratum").agg(*[F.percentile_approx(F.expr(rule), levels, 100_000).alias(name) for name, rule in RULES.items()])
+    tails = cut_lineage(tails, "quality-tails")
+    cut = tails.select(F.col("stratum").alias("of"), *RULES)
+    values = [F.expr(rule).alias(f"{name}_value") for name, rule in RULES.items()]
+    labelled = measured.filter("good is not null").select("stratum", "good", *values).join(cut, F.col("stratum").eqNullSafe(F.col("of")))
+    # the first step at which some rule rejects the document; one more than there are if none does
+    passed = F.least(*[F.expr(f"size(filter({name}, cutoff -> cutoff >= {name}_value))") for name in RULES])
+    counts = labelled.groupBy("stratum", "good", passed.alias("step")).agg(F.count(F.lit(1)).alias("n"))
 
     def choose(of_stratum: pd.DataFrame) -> pd.DataFrame:
-        out: dict = {"stratum": [of_stratum["stratum"].iloc[0]]}
-        for name in RULES:
-            above, total = {}, {}
-            for good in (True, False):
-                own = of_stratum[(of_stratum["rule"] == name) & (of_stratum["good"] == good)]
-                at = np.bincount(own["step"], own["n"], minlength=STEPS + 1)
-                total[good] = int(at.sum())
-                above[good] = total[good] - np.cumsum(at)
-            safe = [k for k in range(STEPS) if binomial_cdf(int(above[True][k]), total[True], max_rejected / len(RULES)) <= error / (STEPS * len(RULES))]
-            best = max(safe, key=lambda k: (above[False][k], k), default=None)
-            out[name] = [None if best is None or not above[False][best] else best / STEPS]
-        return pd.DataFrame(out)
-
-    return steps.groupBy("stratum").applyInPandas(choose, f"stratum string, {', '.join(f'{name} double' for name in RULES)}")
+        good, bad = (np.bincount(own["step"], own["n"], minlength=len(SHARES) + 1).astype(int) for own in (of_stratum[of_stratum["good"]], of_stratum[~of_stratum["good"]]))
+        safe = []
+        for k in range(len(SHARES)):
+            if binomial_cdf(int(good[: k + 1].sum()), int(good.sum()), max_rejected) > error:
+                break
+            safe.append(k)
+        best = max(safe, key=lambda k: (bad[: k + 1].sum(), -k), default=None)
+        step = None if best is None or not bad[: best + 1].sum() else best
+        return pd.DataFrame({"stratum": [of_stratum["stratum"].iloc[0]], "step": pd.array([step], "Int64")})
+
+    chosen = counts.groupBy("stratum").applyInPandas(choose, "stratum string, step int").withColumnRenamed("stratum", "of")
+    return tails.join(chosen, F.col("stratum").eqNullSafe(F.col("of")), "left").select("stratum", *[F.get(name, F.col("step")).alias(name) for name in RULES])
 
 
 def passes(row: dict[str, Column]) -> Column:

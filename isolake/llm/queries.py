@@ -42,17 +42,16 @@ def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measures of every document and whether it is kept: by fixed bounds on length and
     repetition, then by cutoffs set on the labelled documents of its language."""
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", "lang", "text")
+    docs = read_table(spark, tables_dir, "documents")
     labels = read_table(spark, tables_dir, "labels").select("doc_id", (F.col("quality") == 1).alias("good"))
-    labelled = docs.join(labels, "doc_id").select("good", F.col("lang").alias("stratum"), quality_rules.measures(F.col("text")).alias("m"))
-    cutoffs = quality_rules.cutoffs(labelled.select("good", "stratum", "m.*"))
-    measured = docs.select("doc_id", "lang", quality_rules.measures(F.col("text")).alias("m")).select("doc_id", "lang", "m.*")
+    measured = docs.select("doc_id", F.col("lang").alias("stratum"), quality_rules.measures(F.col("text")).alias("m"))
+    # texts are measured once; all that follows reads their counts
+    measured = cut_lineage(measured.select("doc_id", "stratum", "m.*"), "quality-measures")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    cut = F.broadcast(cutoffs)
-    out = measured.join(cut, measured["lang"].eqNullSafe(cut["stratum"]), "left").withColumn("base_failed", failed)
-    return out.select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        (~F.col("base_failed") & quality_rules.passes({r: F.col(r) for r in quality_rules.RULES})).alias("kept"))
+    cut = quality_rules.cutoffs(measured.filter(~failed).join(labels, "doc_id", "left")).withColumnRenamed("stratum", "of")
+    return measured.join(cut, F.col("stratum").eqNullSafe(F.col("of")), "left").select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
+        (~failed & quality_rules.passes({r: F.col(r) for r in quality_rules.RULES})).alias("kept"))
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,7 +59,7 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     held_out = _fold(4) == 2
     labels = read_table(spark, tables_dir, "labels").filter(~held_out).select("doc_id", "toxic")
-    model = toxicity.train(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.train(docs.select("doc_id", "text").join(toxicity.sample_labels(labels), "doc_id"))
     scored = docs.select("doc_id", held_out.alias("held_out"), model.score(F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
 
