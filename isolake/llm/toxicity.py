@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isolake.llm.words import Texts, mixed, parts
+from isolake.sinks.stores import cut_lineage
 
 #: Terms that may be swapped for one another without making a text more or less toxic.
 IDENTITY_TERMS = (
@@ -89,63 +90,62 @@ class ToxicityModel:
         return scored(text)
 
 
-def informative_words(labelled: DataFrame, size: int, least: int) -> np.ndarray:
-    """Codes of the ``size`` words whose presence tells most about the label (by the chi-squared
-    statistic), from counts over all labelled documents; words in fewer than ``least`` are left out."""
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            toxic, at = b.column("toxic").to_numpy(zero_copy_only=False), 0
-            for t in parts(b.column("text")):
-                codes, text = _codes(t)
-                order = np.lexsort((text, codes))
-                codes, text = codes[order], text[order]
-                first = np.concatenate([[True], (codes[1:] != codes[:-1]) | (text[1:] != text[:-1])])[: len(codes)]
-                code, place = np.unique(codes[first], return_inverse=True)
-                bad = np.bincount(place, toxic[at + text[first]], minlength=len(code)).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(code.view(np.int64)), pa.array(bad), pa.array(np.bincount(place, minlength=len(code)).astype(np.int64))], ["code", "bad", "n"])
-                at += len(t)
-
-    totals = labelled.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.count(F.lit(1))).first()
-    bad, n = F.col("bad"), F.col("n")
-    expected = n * totals[0] / max(totals[1], 1)
-    words = labelled.select("text", "toxic").mapInArrow(counted, "code long, bad long, n long").groupBy("code").agg(F.sum("bad").alias("bad"), F.sum("n").alias("n"))
-    best = words.filter(n >= least).orderBy(F.desc((bad - expected) ** 2 / F.greatest(expected, F.lit(1e-9))), "code").limit(size)
-    return best.select("code").toArrow()["code"].to_numpy().view(np.uint64)
-
-
-def train(labelled: DataFrame, max_rows: int = 30_000, words: int = 2_000, least: int = 8, ridge: float = 1.0, fairness: float = 10.0) -> ToxicityModel:
-    """Fit the classifier to ``labelled`` (text, toxic 0 or 1).
-
-    Words are chosen by their counts in all labelled documents. The weights are fitted on a random
-    sample of about ``max_rows`` of them, of which only the numbers of their known words reach the driver.
-    ``fairness`` is the weight of the penalty on score changes under swapped identity terms."""
-    labelled = labelled.filter("toxic is not null and text is not null").select("text", F.col("toxic").cast("int").alias("toxic"))
-    keyed = labelled.groupBy(F.xxhash64("text").alias("key")).agg(F.first("text").alias("text"), F.max("toxic").alias("toxic"))
-    n = labelled.count()
-    if not n:
+def sample_labels(labels: DataFrame, max_rows: int = 30_000) -> DataFrame:
+    """About ``max_rows`` of ``labels`` (doc_id and others), drawn by a hash of the id: few enough to broadcast, so that
+    taking their texts moves no other text."""
+    share = min(1.0, max_rows / max(1, labels.count()))
+    return F.broadcast(labels.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < 1_000_003 * share))
+
+
+def _word_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct word and stem codes of each text."""
+    for b in batches:
+        at = 0
+        for t in parts(b.column("text")):
+            codes, text = _codes(t)
+            order = np.lexsort((codes, text))
+            codes, text = codes[order], text[order]
+            first = np.concatenate([[True], (codes[1:] != codes[:-1]) | (text[1:] != text[:-1])])[: len(codes)]
+            ends = np.searchsorted(text[first], np.arange(len(t) + 1)).astype(np.int32)
+            lists = pa.ListArray.from_arrays(ends, pa.array(codes[first].view(np.int64)))
+            yield pa.RecordBatch.from_arrays([b.column("key").slice(at, len(t)), b.column("toxic").slice(at, len(t)), lists], ["key", "toxic", "codes"])
+            at += len(t)
+
+
+def telling_words(texts: DataFrame, least: int, evidence: float) -> np.ndarray:
+    """Codes of the words in ``least`` texts or more whose presence tells something about the label: their toxic
+    texts differ from chance by a chi-squared statistic of ``evidence``."""
+    totals = texts.agg(F.sum("toxic"), F.count(F.lit(1))).first()
+    expected = F.col("n") * totals[0] / totals[1]
+    words = texts.select("toxic", F.explode("codes").alias("code")).groupBy("code").agg(F.sum("toxic").alias("bad"), F.count(F.lit(1)).alias("n"))
+    found = words.filter((F.col("n") >= least) & ((F.col("bad") - expected) ** 2 >= evidence * expected))
+    return found.select("code").toArrow()["code"].to_numpy().view(np.uint64)
+
+
+def train(labelled: DataFrame, least: int = 3, evidence: float = 20.0, ridge: float = 0.3, fairness: float = 10.0) -> ToxicityModel:
+    """Fit the classifier to ``labelled`` (text, toxic 0 or 1), a sample that ``sample_labels`` has bounded.
+
+    Texts are turned into word codes once, and every step reads those. ``fairness`` is the weight of the penalty on score
+    changes under swapped identity terms."""
+    used = labelled.filter("toxic is not null and text is not null").select(F.xxhash64("text").alias("key"), F.col("toxic").cast("int").alias("toxic"), "text")
+    coded = used.mapInArrow(_word_codes, "key long, toxic int, codes array<long>")
+    texts = cut_lineage(coded.groupBy("key").agg(F.max("toxic").alias("toxic"), F.first("codes").alias("codes")), "labelled-words")
+    if texts.isEmpty():
         return ToxicityModel(np.empty(0, np.uint64), np.empty(0), 0.0)
     terms, swaps, stems = _identity()
-    known = np.union1d(np.setdiff1d(informative_words(keyed, words, least), stems), terms)
+    known = np.union1d(np.setdiff1d(telling_words(texts, least, evidence), stems), terms)
 
-    def featured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        order = np.argsort(terms)
+    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            toxic, at = b.column("toxic").to_numpy(zero_copy_only=False), 0
-            for t in parts(b.column("text")):
-                codes, text = _codes(t)
-                place = order[np.minimum(np.searchsorted(terms, codes, sorter=order), len(terms) - 1)]
-                swapped = np.where(terms[place] == codes, swaps[place], codes)
-                lists = []
-                for version in (codes, swapped):
-                    row, word = _present(version, text, known)
-                    lists.append(pa.ListArray.from_arrays(np.searchsorted(row, np.arange(len(t) + 1)).astype(np.int32), pa.array(word.astype(np.int32))))
-                yield pa.RecordBatch.from_arrays([pa.array(toxic[at : at + len(t)].astype(np.int32)), *lists], ["toxic", "words", "swapped"])
-                at += len(t)
-
-    sample = keyed.filter(F.pmod("key", F.lit(1_000_003)) < 1_000_003 * min(1.0, max_rows / n))
-    rows = sample.select("text", "toxic").mapInArrow(featured, "toxic int, words array<int>, swapped array<int>").toArrow()
-    return _fit(known, rows, ridge, fairness)
+            codes = b.column("codes")
+            text = np.repeat(np.arange(len(b)), codes.value_lengths().to_numpy())
+            row, word = _present(codes.flatten().to_numpy().view(np.uint64), text, known)
+            yield pa.RecordBatch.from_arrays([b.column("toxic"), pa.ListArray.from_arrays(np.searchsorted(row, np.arange(len(b) + 1)).astype(np.int32), pa.array(word.astype(np.int32)))], ["toxic", "words"])
+
+    rows = texts.orderBy("key").mapInArrow(placed, "toxic int, words array<int>").toArrow()
+    swapped = np.arange(len(known))
+    swapped[np.searchsorted(known, terms)] = np.searchsorted(known, swaps)
+    return _fit(known, rows, swapped, ridge, fairness)
 
 
 def _matrix(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -153,11 +153,13 @@ def _matrix(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy()), lists.flatten().to_numpy()
 
 
-def _fit(known: np.ndarray, rows: pa.Table, ridge: float, fairness: float, steps: int = 400) -> ToxicityModel:
-    """Minimise log loss + ridge * |w|^2 + fairness * (score change under the swap)^2 by Adam."""
+def _fit(known: np.ndarray, rows: pa.Table, swapped: np.ndarray, ridge: float, fairness: float, steps: int = 400) -> ToxicityModel:
+    """Minimise log loss + ridge * |w|^2 + fairness * (score change under the swap)^2 by Adam. ``swapped``
+    has the place of the word that stands for each known one in the counterfactuals."""
     y = rows["toxic"].to_numpy()
-    (row, word), (swap_row, swap_word) = _matrix(rows["words"]), _matrix(rows["swapped"])
     n, m = len(y), len(known)
+    row, word = _matrix(rows["words"])
+    swap_row, swap_word = np.divmod(np.unique(row * m + swapped[word]), m)
     w, bias = np.zeros(m), float(np.log((y.sum() + 0.5) / (n - y.sum() + 0.5)))
     first, second = np.zeros((2, m + 1))
     for step in range(1, steps + 1):
