@@ -49,6 +49,7 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     measured = cut_lineage(measured.select("doc_id", "stratum", "m.*"), "quality-measures")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     cut = quality_rules.cutoffs(measured.filter(~failed).join(labels, "doc_id", "left")).withColumnRenamed("stratum", "of")
+    cut = cut_lineage(cut, "quality-cutoffs")  # Spark then knows its size and sends it to the documents
     return measured.join(cut, F.col("stratum").eqNullSafe(F.col("of")), "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
         (~failed & quality_rules.passes({r: F.col(r) for r in quality_rules.RULES})).alias("kept"))
