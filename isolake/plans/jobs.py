@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isolake.functions.ids import wgs_id
-from isolake.operators import assembly, genes, genome, intake, kmers, pangenome, qc, reads, refs, report
+from isolake.operators import assembly, cleaning, genes, genome, intake, kmers, outbreaks, pangenome, qc, reads, refs, report
 from isolake.operators import snp, submission, summaries, summary, surveillance, taxa, typing
 from isolake.sinks import files as out_files
 from isolake.sinks import stores
@@ -225,6 +225,16 @@ def read_pair_filter(spark, d):
     return reads.read_pair_filter(_t(spark, d, "seq_reads"))
 
 
+def cleaned_reads(spark, d, out_dir=None):
+    """Reads ready for assembly: control-genome pairs dropped, adapters and poor ends cut away, both mates still long
+    enough. Writes reads left without a usable mate (``single_reads``) and the pairs kept per sample (``pair_counts``)."""
+    o = _out(spark, out_dir, "cleaned_reads")
+    pairs = stores.stored(cleaning.clean_pairs(_t(spark, d, "raw_reads"), _t(spark, d, "screen_sequences")), f"{o}/pairs")
+    cleaning.single_reads(pairs).write.parquet(f"{o}/single_reads")
+    out_files.write_sorted_table(cleaning.pair_counts(pairs), f"{o}/pair_counts", "sample")
+    return cleaning.kept_pairs(pairs)
+
+
 def assembly_stats(spark, d):
     return assembly.assembly_stats(_t(spark, d, "contigs"))
 
@@ -346,13 +356,23 @@ def snp_distance_matrix(spark, d, out_dir=None):
     side output (``matrix/cluster=…``)."""
     o = _out(spark, out_dir, "snp_distances")
     dist = stores.stored(snp.snp_distance_matrix(_t(spark, d, "core_alignment")), f"{o}/table")
-    out_files.write_matrix(snp.distance_matrix_rows(dist), f"{o}/matrix")
+    out_files.write_matrix(snp.distance_matrix_rows(dist, _t(spark, d, "core_alignment").select("cluster", "sample")), f"{o}/matrix")
     return dist
 
 
 def snp_clusters(spark, d):
-    a = _t(spark, d, "core_alignment")
-    return snp.snp_clusters(snp.snp_counts(a), samples=a.select("cluster", "sample"))
+    patterns = stores.cut_lineage(snp.variable_patterns(_t(spark, d, "core_alignment")), "snp-patterns")
+    return snp.snp_clusters(snp.close_pairs(patterns), samples=patterns.select("cluster", F.explode("samples").alias("sample")))
+
+
+def outbreak_groups(spark, d, out_dir=None):
+    """Groups of closely related isolates within each outbreak request, with their spread over facilities, sites
+    and time; writes the line list of every request's groups (``line_list/request=…``)."""
+    o = _out(spark, out_dir, "outbreaks")
+    members, widest = outbreaks.group_members(_t(spark, d, "request_alignment").withColumnRenamed("request", "cluster"))
+    lines = stores.stored(outbreaks.line_list(members, _t(spark, d, "sample_manifest"), _t(spark, d, "run_summaries")), f"{o}/table")
+    out_files.write_line_lists(lines.withColumnRenamed("cluster", "request"), f"{o}/line_list")
+    return outbreaks.outbreak_groups(lines, widest).withColumnRenamed("cluster", "request")
 
 
 # --- surveillance ---------------------------------------------------------------------

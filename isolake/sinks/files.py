@@ -105,6 +105,15 @@ def write_matrix(rows: DataFrame, path: str) -> None:
      .write.mode("overwrite").partitionBy("cluster").json(path))
 
 
+def write_line_lists(lines: DataFrame, path: str) -> None:
+    """Line list of every outbreak request (``request=<name>``): tab-separated with a header, sorted by group and
+    sample; several submitters or sites of a sample are joined by ';'."""
+    flat = lines.select(*[F.array_join(c, ";").alias(c) if kind.startswith("array") else F.col(c) for c, kind in lines.dtypes])
+    key = ["request", "group_id", "sample"]
+    (flat.repartitionByRange(*key).sortWithinPartitions(*key)
+     .write.mode("overwrite").partitionBy("request").option("sep", "\t").option("header", True).csv(path))
+
+
 def write_sorted_table(df: DataFrame, path: str, key: str) -> None:
     """Parquet table range-partitioned and sorted by ``key`` (a globally ordered read)."""
     df.repartitionByRange(key).sortWithinPartitions(key).write.mode("overwrite").parquet(path)
