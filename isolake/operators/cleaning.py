@@ -37,8 +37,10 @@ def _make_codes():
     def codes(text: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
         """The code of every window of ``size`` (at most 31) letters of ``text``, two bits a base, and whether
         all its letters are bases."""
+        n = len(text) - size + 1
+        if n <= 0:
+            return np.empty(0, np.uint64), np.empty(0, bool)
         letters = bases[text]
-        n = max(0, len(text) - size + 1)
         bad = np.concatenate([[0], np.cumsum(letters == 4)])
         # windows of 1, 2, 4, ... letters, joined to one of the size that is asked for
         part, width, code, done = (letters & 3).astype(np.uint64), 1, np.zeros(len(text), np.uint64), 0

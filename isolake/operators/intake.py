@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from isolake.functions.ids import is_control, wgs_id
 from isolake.functions.text import base_name
 
 MIN_BYTES = 1_000_000
@@ -91,3 +92,20 @@ def run_intake_summary(files: DataFrame, min_bytes: int = MIN_BYTES) -> DataFram
         F.coalesce("n_paired_samples", F.lit(0)).alias("n_paired_samples"),
         F.coalesce("n_unpaired_files", F.lit(0)).alias("n_unpaired_files"),
     )
+
+
+def lost_specimens(files: DataFrame, summaries: DataFrame, manifest: DataFrame) -> DataFrame:
+    """(run_name, wgs_id, has_reads, has_summary, has_sheet): specimens of a run that some, but not all, of landed read
+    files, run summary and specimen sheet know. Controls are left out. All three sources are reconciled in one shuffle."""
+    name = base_name("path")
+    sources = {
+        "has_reads": files.filter(name.rlike(READ_FILE_PATTERN)).select("run_name", wgs_id(name).alias("wgs_id")),
+        "has_summary": summaries.select("run_name", wgs_id("id").alias("wgs_id")),
+        "has_sheet": manifest.select(F.col("sheet_name").alias("run_name"), F.col("hai_wgs_id").alias("wgs_id")),
+    }
+    rows = None
+    for source, found in sources.items():
+        marked = found.select("run_name", "wgs_id", *[F.lit(source == s).alias(s) for s in sources])
+        rows = marked if rows is None else rows.unionByName(marked)
+    known = rows.filter(~is_control("wgs_id")).groupBy("run_name", "wgs_id").agg(*[F.bool_or(s).alias(s) for s in sources])
+    return known.filter(~(F.col("has_reads") & F.col("has_summary") & F.col("has_sheet")))

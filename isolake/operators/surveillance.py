@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isolake.functions import genes as G
-from isolake.functions.ids import is_control, wgs_id
+from isolake.functions.ids import archived_sample_id, is_control, wgs_id
 from isolake.functions.runs import run_date, run_month, run_year
 from isolake.functions.text import na_null, to_bigint, to_double
 from isolake.operators.genes import gene_report, oxa_flags
-from isolake.operators.summaries import latest_per_specimen
+from isolake.operators.summaries import coverage_status, latest_per_specimen, newest_per_run_id
 
 # Rank accuracy of approximate quantiles: 1 / accuracy of the rows (0.01%).
 QUANTILE_ACCURACY = 10_000
@@ -201,3 +201,42 @@ def last_written_sheet(manifest: DataFrame) -> DataFrame:
         F.max_by("sheet_name", F.struct("t", "sheet_name")).alias("sheet")
     )
     return manifest.join(last, manifest.sheet_name == last.sheet, "left_semi")
+
+
+def isolate_families(summaries: DataFrame, catalog: DataFrame) -> DataFrame:
+    """(run_name, id, family): the carbapenemase families (CARB_FAMILIES) among the beta-lactam genes of summary rows.
+    A symbol that the catalogue lists as an allele of an OXA family belongs to that; any other goes by its prefix."""
+    oxa = G.oxa_family("product_name")
+    alleles = catalog.filter("allele is not null").select("allele", oxa.alias("oxa")).filter("oxa is not null").distinct()
+    rows = summaries.select("run_name", "id", F.explode(F.array_distinct(G.symbols(G.list_or_sentinel("beta_lactam_genes")))).alias("symbol")).distinct()
+    prefix = F.coalesce(*[F.when(F.col("symbol").startswith(f), F.lit(f)) for f in G.PREFIX_FAMILIES])
+    found = rows.join(alleles, F.col("symbol") == F.col("allele"), "left").select("run_name", "id", F.coalesce("oxa", prefix).alias("family"))
+    return found.filter("family is not null").distinct()
+
+
+def facility_detections(summaries: DataFrame, catalog: DataFrame, manifest: DataFrame) -> DataFrame:
+    """(submitter, family, n_isolates, first_run, first_isolate): the carbapenemase families that passed isolates of each
+    submitting facility have had, and since when. Isolates without a submitter on their sheet count as 'missing'."""
+    passed = summaries.filter((F.col("auto_qc_outcome") == "PASS") & ~is_control(wgs_id("id")))
+    # an isolate is reduced to its first run before it meets its facilities
+    isolates = isolate_families(passed, catalog).groupBy("family", wgs_id("id").alias("wgs_id")).agg(F.min(run_date("run_name")).alias("run"))
+    sheet = manifest.filter("submitter is not null").select(F.col("hai_wgs_id").alias("wgs_id"), "submitter").distinct()
+    of_facility = isolates.join(sheet, "wgs_id", "left").withColumn("submitter", F.coalesce("submitter", F.lit("missing")))
+    first = F.min(F.when(F.col("run").isNotNull(), F.struct("run", "wgs_id")))
+    return of_facility.groupBy("submitter", "family").agg(F.count(F.lit(1)).alias("n_isolates"), first.alias("first")).select(
+        "submitter", "family", "n_isolates", F.col("first.run").alias("first_run"), F.col("first.wgs_id").alias("first_isolate"))
+
+
+def archived_qc_table(summaries: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The QC table in the lab's archived layout: a row per summary row (run_name, id), the newest where they repeat, with
+    coverage status, warning tag and a column for each of the eight carbapenemase families."""
+    families = isolate_families(newest_per_run_id(summaries.select("run_name", "id", "landed_at", "beta_lactam_genes")), catalog)
+    flags = families.groupBy("run_name", "id").agg(*[F.bool_or(F.col("family") == f).alias(f"family_{i}") for i, f in enumerate(G.CARB_FAMILIES)])
+    columns = ["species", "genome_length", "gc_percent", "hypervirulence_genes", "mlst_1"]
+    rows = newest_per_run_id(summaries.select("run_name", "id", "landed_at", *columns))
+    both = rows.join(coverage_status(summaries), ["run_name", "id"]).join(flags, ["run_name", "id"], "left")
+    return both.select(
+        archived_sample_id("id").alias("sample_id"), "run_name", "id", na_null(F.trim("species")).alias("species"), F.col("status").alias("Status"), F.col("qc_tag").alias("QCtag"),
+        "coverage", "contigs", to_bigint("genome_length").alias("length"), to_double("gc_percent").alias("gc_pct"),
+        *[G.detected(F.coalesce(f"family_{i}", F.lit(False))).alias(f) for i, f in enumerate(G.CARB_FAMILIES)],
+        F.coalesce(na_null("hypervirulence_genes"), F.lit("none")).alias("virulence_genes"), na_null("mlst_1").alias("mlst"))

@@ -107,3 +107,63 @@ def shigella_predictions(lines: DataFrame, log: DataFrame) -> DataFrame:
     found = lines.groupBy("sample").agg(F.array_join(F.transform(F.array_sort(F.collect_list(kept)), lambda x: x["v"]), ",").alias("p"))
     named = log.filter(F.col("line").rlike("(?i)lac|cad")).groupBy("sample").agg(F.min_by("line", "line_no").alias("l"))
     return found.join(named, "sample", "left").select("sample", _or_default(F.col("p"), NONE).alias("predictions"), F.coalesce("l", F.lit(NONE)).alias("lac_cad"))
+
+
+#: Typing reports that give a sample a row in the summary.
+TYPING_TOOLS = ["serotype", "antigen", "shigella", "klebsiella"]
+
+
+def typing_summary(reports: DataFrame) -> DataFrame:
+    """One row of typing results for each sample with a report of TYPING_TOOLS, from the lines (sample, tool, line_no,
+    line) of all tools, in one grouped aggregation. Results of a tool without a report are null."""
+    tool, line, at = F.col("tool"), F.col("line"), F.col("line_no")
+    of = lambda name, value: F.when(tool == name, value)
+    field = lambda c, n: F.coalesce(F.get(F.split(c, "\t"), F.lit(n - 1)), F.lit(""))
+    last = lambda name: F.max(of(name, F.struct("line_no", "line")))
+    head = lambda name: F.min(of(name, F.struct("line_no", "line")))
+    names = lambda letter: F.array_join(F.array_sort(F.collect_set(of("antigen", F.when(field(line, 3).startswith(letter), field(line, 3))))), ",")
+    predicted = F.collect_list(of("shigella", F.when(~line.contains("prediction"), F.struct("line_no", field(line, 2).alias("v")))))
+    g = reports.filter(tool.isin(*TYPING_TOOLS, "shigella_log")).groupBy("sample").agg(
+        F.collect_set("tool").alias("tools"),
+        *[f(name).alias(f"{name}_{kind}") for name in ("serotype", "klebsiella") for kind, f in (("head", head), ("last", last))],
+        F.bool_or(of("serotype", line.contains("Enteritidis"))).alias("enteritidis"), F.bool_or(of("serotype", line.contains("Detected Sdf"))).alias("sdf"),
+        names("O").alias("o"), names("H").alias("h"), F.array_join(F.transform(F.array_sort(predicted), lambda x: x["v"]), ",").alias("p"),
+        F.min(of("shigella_log", F.when(line.rlike("(?i)lac|cad"), F.struct("line_no", "line")))).alias("log"),
+    )
+    has = lambda name, value: F.when(F.array_contains("tools", name), value)
+    # a report that ends with its header has no result line
+    result = lambda name: F.when(F.col(f"{name}_last.line_no") > F.col(f"{name}_head.line_no"), F.col(f"{name}_last.line")).otherwise("")
+    suffix = F.when(F.col("enteritidis"), F.when(F.col("sdf"), " (Sdf+)").otherwise(" (Sdf-)")).otherwise("")
+
+    def named(column: str) -> Column:
+        place = F.array_position(F.split("klebsiella_head.line", "\t"), column).cast("int")
+        return _or_default(F.when(place > 0, F.get(F.split(result("klebsiella"), "\t"), place - 1)), NA)
+
+    return g.filter(F.arrays_overlap("tools", F.array(*[F.lit(t) for t in TYPING_TOOLS]))).select(
+        "sample",
+        has("serotype", _or_default(field(result("serotype"), 8), NA)).alias("serotype_profile"),
+        has("serotype", _or_default(F.concat(field(result("serotype"), 9), suffix), NA)).alias("serotype"),
+        has("serotype", _or_default(field(result("serotype"), 10), NA)).alias("contamination"),
+        has("antigen", _or_default(F.col("o"), NONE)).alias("o_group"), has("antigen", _or_default(F.col("h"), NONE)).alias("h_group"),
+        has("shigella", _or_default(F.col("p"), NONE)).alias("predictions"), has("shigella", F.coalesce("log.line", F.lit(NONE))).alias("lac_cad"),
+        has("klebsiella", named("virulence_score")).alias("virulence_score"), has("klebsiella", named("ST")).alias("sequence_type"),
+    )
+
+
+#: Typing steps: the genus group that makes a sample due for one, and the inputs its tool takes, best first.
+TYPING_STEPS = [
+    ("serotype", "salmonella", ["reads", "assembly"]),
+    ("antigen", "ecoli_shigella", ["assembly"]),
+    ("shigella", "ecoli_shigella", ["reads"]),
+    ("klebsiella", "kleb_group", ["assembly"]),
+]
+
+
+def typing_worklist(flags: DataFrame, reads: DataFrame, contigs: DataFrame) -> DataFrame:
+    """(sample, step, input): the typing steps each sample is due for by its genus group flags, with the input of the
+    tool. Steps whose tool has no input are left out."""
+    held = reads.select("sample", F.lit("reads").alias("input")).distinct().unionByName(contigs.select("sample", F.lit("assembly").alias("input")).distinct())
+    inputs = held.groupBy("sample").agg(F.collect_set("input").alias("inputs"))
+    steps = [F.struct(F.lit(step).alias("step"), F.when(F.col(group) == "found", F.coalesce(*[F.when(F.array_contains("inputs", i), F.lit(i)) for i in kinds])).alias("input"))
+             for step, group, kinds in TYPING_STEPS]
+    return flags.join(inputs, "sample").select("sample", F.inline(F.array(*steps))).filter("input is not null")

@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isolake.functions.ids import wgs_id
-from isolake.operators import assembly, cleaning, genes, genome, intake, kmers, outbreaks, pangenome, qc, reads, refs, report
+from isolake.operators import assembly, cleaning, genes, genome, intake, kmers, matching, outbreaks, pangenome, qc, reads, refs, report
 from isolake.operators import snp, submission, summaries, summary, surveillance, taxa, typing
 from isolake.sinks import files as out_files
 from isolake.sinks import stores
 from isolake.sources.tables import read_optional, read_table, require_nonempty
+from isolake.streaming import reports as arriving
 
 
 #: Tables that a lab may not have, with the columns the jobs read.
@@ -203,6 +204,11 @@ def unpaired_read_files(spark, d):
     return intake.unpaired_read_files(_t(spark, d, "read_files"))
 
 
+def lost_specimens(spark, d):
+    """Specimens missing from their run's read files, summary or specimen sheet; all of them when there is no sheet."""
+    return intake.lost_specimens(*(_t(spark, d, n) for n in ("read_files", "run_summaries", "sample_manifest")))
+
+
 def run_intake_summary(spark, d):
     return intake.run_intake_summary(_t(spark, d, "read_files"))
 
@@ -332,6 +338,29 @@ def klebsiella_scores(spark, d):
     return typing.report_columns(_report(spark, d, "klebsiella"), ["virulence_score", "ST"]).withColumnRenamed("ST", "sequence_type")
 
 
+def typing_summary(spark, d, out_dir=None):
+    """One row of typing results per sample from all tools' reports; writes the serotype and the Klebsiella reports as one
+    file each (``serotype/reports.tsv``, ``klebsiella/reports.tsv``)."""
+    o = _out(spark, out_dir, "typing")
+    reports = _t(spark, d, "tool_reports")
+    for tool in ("serotype", "klebsiella"):
+        out_files.write_merged_reports(reports.filter(F.col("tool") == tool), f"{o}/{tool}")
+    return typing.typing_summary(reports)
+
+
+def typing_worklist(spark, d):
+    """Which samples go to which typing tool, and whether it gets their reads or their assembly."""
+    return typing.typing_worklist(genus_group_flags(spark, d), _t(spark, d, "seq_reads"), _t(spark, d, "contigs"))
+
+
+def tool_metrics_stream(spark, d, store=None):
+    """The tools' metrics of each sample, taken as a stream into the table at ``store`` (by default a new one)."""
+    path = _out(spark, store, "tool_metrics")
+    source = f"{d.rstrip('/')}/tool_reports.parque[t]"  # as a pattern it may be a single file, too
+    arriving.assemble_tool_metrics(spark, source, path, f"{path}/checkpoint", _t(spark, d, "tool_reports").schema)
+    return arriving.current_metrics(spark, path)
+
+
 # --- k-mers, SNPs ---------------------------------------------------------------------
 
 def kmer_sketch(spark, d):
@@ -347,6 +376,11 @@ def sketch_distance(spark, d):
     return kmers.sketch_distance(r.select("sample"), kmers.kmer_sketch(r, s=kmers.SKETCH_SIZE))
 
 
+def nearest_assemblies(spark, d):
+    """The assembled genomes nearest to each sample's reads, to identify isolates and find swapped samples."""
+    return matching.nearest_assemblies(_t(spark, d, "seq_reads"), _t(spark, d, "contigs"))
+
+
 def variable_sites(spark, d):
     return snp.variable_sites(_t(spark, d, "core_alignment"))
 
@@ -389,6 +423,16 @@ def qc_failure_reasons(spark, d):
     return surveillance.qc_failure_reasons(_t(spark, d, "run_summaries"))
 
 
+def facility_detections(spark, d):
+    """Which carbapenemase families each submitting facility has had, since when, and in how many isolates."""
+    return surveillance.facility_detections(*(_t(spark, d, n) for n in ("run_summaries", "gene_catalog", "sample_manifest")))
+
+
+def archived_qc_table(spark, d):
+    """The QC table in the lab's archived layout, with eight carbapenemase families."""
+    return surveillance.archived_qc_table(_t(spark, d, "run_summaries"), _t(spark, d, "gene_catalog"))
+
+
 def sequence_type_counts(spark, d):
     return surveillance.sequence_type_counts(_t(spark, d, "run_summaries"))
 

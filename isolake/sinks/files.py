@@ -123,3 +123,34 @@ def write_html_reports(html: DataFrame, path: str) -> None:
     """One HTML document per run and sample."""
     (_spread_units(html.select("run_name", "wgs_id", "html"), ["run_name", "wgs_id"])
          .write.mode("overwrite").partitionBy("run_name", "wgs_id").text(path))
+
+
+def write_merged_reports(lines: DataFrame, path: str) -> str:
+    """The tab-separated reports (sample, line_no, line) of one tool as a single file, its header once; returns its path.
+
+    Columns are matched by name, since tool versions order them differently. Tasks write sorted parts; the file is then put
+    together from their bytes, so no task and no machine ever holds all lines."""
+    spark = lines.sparkSession
+    head = lines.groupBy("sample").agg(F.min(F.struct("line_no", "line")).alias("head"))
+    names = head.select(F.posexplode(F.split("head.line", "\t")).alias("place", "name")).groupBy("name").agg(F.min("place").alias("place")).orderBy("place", "name")
+    columns = [r["name"] for r in names.collect()]  # as many as the tool's versions have columns
+    rows = lines.join(head, "sample").filter(F.col("line_no") > F.col("head.line_no"))
+    places, fields = F.split("head.line", "\t"), F.split("line", "\t")
+    value = lambda name: F.coalesce(F.get(fields, F.nullif(F.array_position(places, name), F.lit(0)).cast("int") - 1), F.lit(""))
+    body = rows.select("sample", "line_no", F.concat_ws("\t", *[value(n) for n in columns]).alias("value"))
+    body.repartitionByRange("sample", "line_no").sortWithinPartitions("sample", "line_no").select("value").write.text(f"{path}/parts")
+
+    hadoop, conf = spark.sparkContext._jvm.org.apache.hadoop, spark.sparkContext._jsc.hadoopConfiguration()
+    root = hadoop.fs.Path(path)
+    store = root.getFileSystem(conf)
+    merged = hadoop.fs.Path(root, "reports.tsv")
+    out = store.create(merged)
+    try:
+        out.write(("\t".join(columns) + "\n").encode())
+        for part in sorted(f.getPath().toString() for f in store.globStatus(hadoop.fs.Path(root, "parts/part-*"))):
+            source = store.open(hadoop.fs.Path(part))
+            hadoop.io.IOUtils.copyBytes(source, out, conf, False)
+            source.close()
+    finally:
+        out.close()
+    return merged.toString()

@@ -9,12 +9,14 @@ again in a folder of its own. Nothing is edited or deleted. A store has one writ
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isolake.operators.qc import newest_per_sample
 
+Merge = Callable[[DataFrame], DataFrame]
 #: After this many loads the whole QC store is written anew, so that reading it opens few folders.
 FOLD = 16
 
@@ -81,29 +83,29 @@ def current_version(spark: SparkSession, path: str) -> int:
     return max(_finished(spark, path, "loads"), default=0)
 
 
-def read_version(spark: SparkSession, path: str, version: int | None = None) -> DataFrame | None:
-    """The newest row per wgs_id after load ``version`` (by default the newest load): the last whole table
-    written until then and the loads since. None if the store holds no load."""
+def read_version(spark: SparkSession, path: str, version: int | None = None, merge: Merge = newest_per_sample) -> DataFrame | None:
+    """The merged rows after load ``version`` (by default the newest load), which is the newest per wgs_id unless ``merge``
+    says otherwise: the last whole table written until then and the loads since. None if the store holds no load."""
     loads = _finished(spark, path, "loads")
     version = max(loads, default=0) if version is None else version
     tables = {n: f for n, f in _finished(spark, path, "tables").items() if n <= version}
     whole = max(tables, default=0)
     folders = [tables[n] for n in tables if n == whole] + [f for n, f in loads.items() if whole < n <= version]
-    return newest_per_sample(spark.read.parquet(*folders)) if folders else None
+    return merge(spark.read.parquet(*folders)) if folders else None
 
 
-def upsert_qc_store(spark: SparkSession, path: str, incoming: DataFrame, version: int | None = None) -> int:
-    """Apply one load of QC store rows: only the load's own newest row per wgs_id is written, and
-    readers take the newest of all loads. Applying the same load twice yields the same rows. With ``version``
+def upsert_qc_store(spark: SparkSession, path: str, incoming: DataFrame, version: int | None = None, merge: Merge = newest_per_sample) -> int:
+    """Apply one load of store rows: only the load's own merged rows (the newest per wgs_id) are written, and
+    readers merge those of all loads. ``merge`` must give the same whatever the order and grouping of loads. Applying the same load twice yields the same rows. With ``version``
     given (a stream's batch id + 1) a finished load of that number is skipped, which makes replays idempotent.
     Returns the version now current."""
     loads = _finished(spark, path, "loads")
     if version in loads:
         return max(loads)
     new = max(loads, default=0) + 1 if version is None else version
-    _write(newest_per_sample(incoming), path, "loads", new)
+    _write(merge(incoming), path, "loads", new)
     if new % FOLD == 0:
-        _write(read_version(spark, path, new), path, "tables", new)
+        _write(read_version(spark, path, new, merge), path, "tables", new)
     return max([new, *loads])
 
 
