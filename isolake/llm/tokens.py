@@ -5,7 +5,7 @@ space, apart from one space that leads a word. So a text is cut at its lines and
 each distinct word is encoded once in a worker and remembered. A text with other runs of
 white space is encoded as a whole.
 
-Null texts count as empty. A special token's name in a text is ordinary text.
+Null texts count as empty. A special token's name in a text gives that token's id, as the tokenizer itself does.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from functools import cache
 from tokenizers import Tokenizer
 
 #: Words that a worker remembers; past it, it starts anew.
-REMEMBERED = 1_200_000
+REMEMBERED = 400_000
 
 
 def _bytes(ids: list[int]) -> bytes:
@@ -76,7 +76,7 @@ class _Words(dict):
 class _Encoder:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.first, self.later = (_Words(self.tokenizer, lead) for lead in ("", " "))
         self.line_end = self.whole("\n")
 
@@ -87,6 +87,8 @@ class _Encoder:
         for words in (self.first, self.later):
             if len(words) > REMEMBERED:
                 words.clear()
+        if any(name in text for name in self.special):  # each is one id, wherever it stands
+            return self.whole(text)
         out: list[bytes] = []
         try:
             for line in text.split("\n"):
