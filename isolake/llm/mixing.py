@@ -65,10 +65,11 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
 
     The rates are a written table of one row for each source, which Spark broadcasts if its
     size allows; otherwise adaptive execution splits the join of a hot source."""
-    rates = repetition_rates(docs, weights, flatten).select(F.col("source").alias("_source"), F.col("cdf").alias("_cdf"))
-    u = uniform(F.col("doc_id"), F.lit(seed))
-    count = F.size(F.filter("_cdf", lambda p: p <= u))
-    out = docs.drop("copy", "place").join(rates, F.col("source").eqNullSafe(F.col("_source")))
-    out = out.withColumn("_count", count).filter("_count > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_count"))))
-    out = out.withColumn("place", uniform(F.col("doc_id"), F.col("copy"), F.lit(seed + 1))).drop("_source", "_cdf", "_count")
+    rates = repetition_rates(docs, weights, flatten).select("source", "cdf")
+    # the documents' own columns stay apart in ``row``, whatever their names
+    rows = docs.drop("copy", "place").select(F.struct("*").alias("row"))
+    count = F.size(F.filter("cdf", lambda p: p <= uniform(F.col("row.doc_id"), F.lit(seed))))
+    out = rows.join(rates, F.col("row.source").eqNullSafe(F.col("source"))).select("row", count.alias("count")).filter("count > 0")
+    out = out.select("row", F.explode(F.sequence(F.lit(1), F.col("count"))).alias("copy"))
+    out = out.select("row.*", "copy", uniform(F.col("row.doc_id"), F.col("copy"), F.lit(seed + 1)).alias("place"))
     return out.repartitionByRange("place").sortWithinPartitions("place")

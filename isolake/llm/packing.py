@@ -7,6 +7,7 @@ of a cutting-stock problem: how often each length occurs, in steps of UNIT token
 as needed: a knapsack dynamic program finds the best one under the current prices of the lengths.
 The solution is rounded down to whole numbers of sequences and the few rests left over are packed by best fit.
 Then the k-th rest of each length, counted over the whole corpus, takes the k-th place that the patterns have for it.
+Rests are counted in the order of the documents, so copies that a shuffle has spread don't meet in a sequence.
 
 The histogram has at most 1024 / UNIT entries, so planning costs the same for any corpus. Null and
 empty texts are one end token. Rows that repeat an id are packed as rows of their own.
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from isolake.llm.tokens import token_ids
@@ -31,9 +32,9 @@ Pattern = tuple[int, ...]
 UNIT = 4
 #: The linear program ends when no more than this share of sequences could still be saved.
 GAP = 5e-3
-#: Documents of one length are numbered in this many lots, so no length is left to one task.
-LOTS = 512
-PIECES = "array<struct<start:bigint,length:bigint,ids:binary,ids_crc32:bigint,doc_tokens:bigint>>"
+#: About how many bytes of token ids a task holds before it hands pieces on.
+HELD_BYTES = 8_000_000
+_PIECE = {"start": "long", "length": "long", "ids": "binary", "ids_crc32": "long", "doc_tokens": "long", "steps": "long", "nth": "long"}
 
 
 def _best_pattern(price: np.ndarray, lengths: np.ndarray, capacity: int) -> tuple[float, Pattern]:
@@ -128,54 +129,58 @@ def places(planned: dict[Pattern, int]) -> dict[int, list[tuple[int, int, int, i
     return out
 
 
-def cut_pieces(text: Column, tokenizer: str, capacity: int, end: int) -> Column:
-    """A text's tokens and ``end``, cut into pieces of ``capacity``, one of half of it if the rest is longer,
-    and what is left, as PIECES."""
-
-    @F.arrow_udf(PIECES)
-    def cut(texts: pa.Array) -> pa.Array:
-        count, start, ids, crc, total = [0], [], [], [], []
-        for t in texts:
-            tokens = token_ids(t.as_py(), tokenizer) + end.to_bytes(4, "little")
-            at = 0
-            while at < len(tokens):
-                size = capacity if len(tokens) - at >= 4 * capacity else capacity // 2
-                ids.append(tokens[at : at + 4 * size])
-                start.append(at // 4)
-                crc.append(zlib.crc32(ids[-1]))
-                total.append(len(tokens) // 4)
-                at += 4 * size
-            count.append(len(ids))
-        length = pa.array([len(x) // 4 for x in ids], pa.int64())
-        fields = [pa.array(start, pa.int64()), length, pa.array(ids, pa.binary()), pa.array(crc, pa.int64()), pa.array(total, pa.int64())]
-        return pa.ListArray.from_arrays(pa.array(count, pa.int32()), pa.StructArray.from_arrays(fields, ["start", "length", "ids", "ids_crc32", "doc_tokens"]))
-
-    return cut(text)
-
-
-def _ranked(pieces: DataFrame) -> DataFrame:
-    """``pieces`` with rank, from 0 among those of one number of steps: by lots first, then inside a lot."""
-    pieces = pieces.withColumn("lot", F.pmod(F.xxhash64("doc_id", "start"), F.lit(LOTS)).cast("int"))
-    sizes = pieces.groupBy("steps", "lot").agg(F.count(F.lit(1)).alias("n"))
-    before = sizes.select("steps", "lot", (F.sum("n").over(Window.partitionBy("steps").orderBy("lot")) - F.col("n")).alias("before"))
-    order = Window.partitionBy("steps", "lot").orderBy("doc_id", "start")
-    return pieces.withColumn("in_lot", F.row_number().over(order) - 1).join(before, ["steps", "lot"]).withColumn("rank", F.col("before") + F.col("in_lot"))
+def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int, end: int) -> DataFrame:
+    """The tokens of ``docs`` (doc_id, text) and ``end``, cut into pieces of ``capacity``, one of half of it if the rest is longer,
+    and what is left: doc_id, start, length, ids, ids_crc32, doc_tokens, steps (of UNIT tokens), and nth, which counts
+    the pieces of as many steps that the task has made before."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        made: Counter[int] = Counter()
+        for b in batches:
+            rows, held = [], 0
+            for i, text in enumerate(b.column(1)):
+                tokens = token_ids(text.as_py(), tokenizer) + end.to_bytes(4, "little")
+                at = 0
+                while at < len(tokens):
+                    size = capacity if len(tokens) - at >= 4 * capacity else capacity // 2
+                    ids = tokens[at : at + 4 * size]
+                    steps = -(-len(ids) // (4 * UNIT))
+                    rows.append((i, at // 4, len(ids) // 4, ids, zlib.crc32(ids), len(tokens) // 4, steps, made[steps]))
+                    made[steps] += 1
+                    at += len(ids)
+                held += len(tokens)
+                if held > HELD_BYTES or i == len(b) - 1:
+                    owner, *columns = zip(*rows, strict=True)
+                    yield pa.RecordBatch.from_arrays([b.column(0).take(pa.array(owner)), *map(pa.array, columns)], ["doc_id", *_PIECE])
+                    rows, held = [], 0
+
+    schema = docs.select("doc_id").schema
+    for name, kind in _PIECE.items():
+        schema = schema.add(name, kind)
+    return docs.select("doc_id", "text").mapInArrow(cut, schema)
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 1024, end: int = 0) -> DataFrame:
     """The packed pieces of ``docs`` (doc_id, text): doc_id, start (in its document), length, ids (4 bytes each), ids_crc32,
-    doc_tokens, sequence_id and offset. Offsets in a sequence have no gaps.
-
-    Texts are tokenized once, into a written table, and its token ids move only if the caller reads them."""
-    cut = docs.select("doc_id", F.inline(cut_pieces(F.col("text"), tokenizer, capacity, end)))
-    pieces = cut_lineage(cut, "token-pieces").withColumn("steps", F.ceil(F.col("length") / UNIT))
-    demand = {r["steps"]: r["n"] for r in pieces.groupBy("steps").agg(F.count(F.lit(1)).alias("n")).collect()}
-    runs = places(plan(demand, capacity // UNIT))
+    doc_tokens, sequence_id and offset. Offsets in a sequence have no gaps; sequence ids can have some.
+
+    Texts are tokenized once, into a written table. A piece that fills a sequence stays where it is; the token ids of the
+    others move once, and only if the caller reads them."""
+    pieces = cut_lineage(cut_pieces(docs, tokenizer, capacity, end).withColumn("task", F.spark_partition_id()), "token-pieces")
+    full = F.col("length") == capacity
+    sizes = pieces.filter(~full).groupBy("steps", "task").agg(F.count(F.lit(1)).alias("n"))
+    before = F.sum("n").over(Window.partitionBy("steps").orderBy("task")) - F.col("n")
+    sizes = cut_lineage(sizes.select("steps", "task", "n", before.alias("before")), "piece-counts")
+    demand = {r["steps"]: r["n"] for r in sizes.groupBy("steps").agg(F.sum("n").alias("n")).collect()}
+    planned = plan(demand, capacity // UNIT)
     schema = "steps long, runs array<struct<first:long,n:long,sequence:long,place:long>>"
-    table = F.broadcast(docs.sparkSession.createDataFrame(sorted(runs.items()), schema))  # one row for each number of steps
-    run = F.element_at(F.filter("runs", lambda r: r["first"] <= F.col("rank")), -1)
-    placed = _ranked(pieces).join(table, "steps").withColumn("run", run).withColumn("turn", F.col("rank") - F.col("run.first"))
+    table = F.broadcast(docs.sparkSession.createDataFrame(sorted(places(planned).items()), schema))  # one row for each number of steps
+    rank = F.col("before") + F.col("nth")
+    run = F.element_at(F.filter("runs", lambda r: r["first"] <= rank), -1)
+    placed = pieces.filter(~full).join(sizes.drop("n"), ["steps", "task"]).join(table, "steps").withColumn("run", run).withColumn("turn", rank - F.col("run.first"))
     placed = placed.withColumn("sequence_id", F.col("run.sequence") + F.floor(F.col("turn") / F.col("run.n"))).withColumn("place", F.col("run.place") + F.col("turn") % F.col("run.n"))
-    before = Window.partitionBy("sequence_id").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
-    return placed.select(
-        "doc_id", "start", "length", "ids", "ids_crc32", "doc_tokens", "sequence_id", F.coalesce(F.sum("length").over(before), F.lit(0)).alias("offset"))
+    offset = F.coalesce(F.sum("length").over(Window.partitionBy("sequence_id").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    kept = ["doc_id", "start", "length", "ids", "ids_crc32", "doc_tokens"]
+    alone = F.lit(sum(planned.values())) + F.monotonically_increasing_id()
+    return placed.select(*kept, "sequence_id", offset.alias("offset")).union(
+        pieces.filter(full).select(*kept, alone.alias("sequence_id"), F.lit(0).cast("long").alias("offset")))

@@ -41,6 +41,9 @@ _CREDENTIAL = re.compile(r"""["']?\s{0,3}[:=]\s{0,3}["']?([^\s"']++)""")
 _GAP = re.compile(r"""(?:[\s"':=#]|(?:number|no|nr|num|id|is)(?![a-z])\.?){1,12}+""", re.IGNORECASE)
 _ACCOUNT = re.compile(r"[0-9](?:[ -]?[0-9]){7,}+(?![A-Za-z0-9_+/-])|[A-Za-z0-9_+/-]{8,}+")
 _IBAN = re.compile(r"[A-Za-z]{2}[0-9]{2}(?:[ -]?[A-Za-z0-9]{4}){2,7}(?:[ -]?[A-Za-z0-9]{1,3})?(?![A-Za-z0-9])")
+#: No account: a day, with the year first or last, or a word, which a number may follow.
+_DAY = re.compile(r"(?:(?:19|20)[0-9]{2}([-/ ])[0-9]{1,2}\1[0-9]{1,2}|[0-9]{1,2}([-/ ])[0-9]{1,2}\2(?:19|20)?[0-9]{2})(?![0-9/-])")
+_WORD = re.compile(r"[^\W\d_]+(?:['’/-][^\W\d_]+)*(?:-[0-9]{1,4})?[.,;:!?)\]]*\Z")
 
 
 @cache
@@ -76,16 +79,23 @@ def _iban_end(text: str, start: int) -> int | None:
     return None
 
 
+def _is_plain(value: str) -> bool:
+    """Whether it reads as ordinary text. Capitals inside a word are a sign of a secret."""
+    return bool(_WORD.match(value)) and value[1:] in (value[1:].lower(), value[1:].upper())
+
+
 def _account_value(text: str, start: int, credential: bool) -> tuple[int, int] | None:
     """The value behind a cue that ends at ``start``."""
     if credential and (m := _CREDENTIAL.match(text, start)):
-        return m.span(1)
+        return None if _is_plain(m[1]) or _DAY.match(m[1]) else m.span(1)
     if not (gap := _GAP.match(text, start)):
         return None
     if end := _iban_end(text, gap.end()):
         return gap.end(), end
     m = _ACCOUNT.match(text, gap.end())
-    return m.span() if m and any(c in "0123456789" for c in m[0]) else None  # a plain word is none
+    if not m or _is_plain(m[0]) or _DAY.match(text, gap.end()):
+        return None
+    return m.span() if any(c in "0123456789" for c in m[0]) else None
 
 
 def find_spans(text: str | None) -> list[tuple[str, int, int]]:

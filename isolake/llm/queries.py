@@ -24,14 +24,14 @@ def _listed(spans: Column) -> Column:
 
 
 def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The personal data in every document, with counts by kind and a digest of the base kinds."""
+    """The personal data in every document, with counts by kind and a digest of the first four kinds."""
     spans = personal_data.personal_data(F.col("text"))
     found = read_table(spark, tables_dir, "documents").select("doc_id", spans.alias("found"))
     base = personal_data.KINDS[:4]
     kinds = F.transform("found", lambda s: s["kind"])
-    counts = [(F.size("found") - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in base]
+    counts = [(F.size("found") - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in personal_data.KINDS]
     digest = F.sha2(_listed(F.filter("found", lambda s: s["kind"].isin(*base))), 256)
-    return found.select("doc_id", *counts, digest.alias("base_sha256"), _listed(F.col("found")).alias("spans"))
+    return found.select("doc_id", *counts[:4], digest.alias("base_sha256"), _listed(F.col("found")).alias("spans"), *counts[4:])
 
 
 def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,7 +73,7 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Documents that share nine tenths of their three-word sequences: their groups and every link."""
+    """Documents that share nine tenths of their three-word sequences: their groups and how many others each is linked with."""
     groups = similar_documents.similar_documents(read_table(spark, tables_dir, "documents"), n=3, percent=90, links=True)
     return groups.withColumnRenamed("n_ngrams", "n_shingles")
 

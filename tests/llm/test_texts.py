@@ -88,7 +88,9 @@ def test_account_values_and_logins_are_added():
     ("account number: 12345678.", "12345678"), ("Account 1234 5678 90 is", "1234 5678 90"), ("account no. 12345678", "12345678"),
     ("IBAN DE89370400440532013000", "DE89370400440532013000"), ("IBAN: DE89 3704 0044 0532 0130 00 and", "DE89 3704 0044 0532 0130 00"),
     ("iban AT61 1904 3002 3457 3201 was used", "AT61 1904 3002 3457 3201"), ("password: p@ss!w0rd#1 x", "p@ss!w0rd#1"),
-    ('"password": "correct.horse"', "correct.horse"), ("the account manager", None), ("a token economy", None)])
+    ('"password": "correct.horse"', "correct.horse"), ("the account manager", None), ("a token economy", None),
+    ("on account 2023-10-11 12:30", None), ("my account covid-19 relief", None), ("Token: the sentence", None), ("account 11/10/2023.", None),
+    ("secret: Nothing!", None), ("token: abCdeFgh", "abCdeFgh"), ("account 2023-1011-22", "2023-1011-22")])
 def test_whole_account_values_are_found(text, value):
     assert [text[s:e] for k, s, e in personal_data.find_spans(text) if k == "account"] == [value] * (value is not None)
 
