@@ -48,14 +48,14 @@ def files_by_prefix(candidates: DataFrame, files: DataFrame, max_len: int = SPEC
     """(run_name, wgs_id, path, file_name) for files of the same run whose base name
     starts with wgs_id. Ids longer than ``max_len`` are matched by a direct prefix test
     after an equi join on their first ``max_len`` characters."""
-    f = files.select("run_name", "path", base_name("path").alias("file_name"))
-    f = f.select(
-        "*",
-        F.explode(F.sequence(F.lit(1), F.least(F.length("file_name"), F.lit(max_len)))).alias("n"),
-    ).withColumn("prefix", F.substring("file_name", 1, F.col("n")))
     c = candidates.select("run_name", "wgs_id").withColumn(
         "prefix", F.substring("wgs_id", 1, max_len)
     ).withColumn("n", F.least(F.length("wgs_id"), F.lit(max_len)))
+    # a file name is cut at the lengths that ids have, which are one or two as a rule
+    lengths = c.agg(F.collect_set("n").alias("lengths")).scalar()
+    f = files.select("run_name", "path", base_name("path").alias("file_name"), lengths.alias("lengths"))
+    f = f.select("run_name", "path", "file_name", F.explode(F.filter("lengths", lambda n: n <= F.length("file_name"))).alias("n"))
+    f = f.withColumn("prefix", F.substring("file_name", 1, F.col("n")))
     j = c.join(f, ["run_name", "prefix", "n"], "inner")
     return j.filter(F.col("file_name").startswith(F.col("wgs_id"))).select("run_name", "wgs_id", "path", "file_name")
 

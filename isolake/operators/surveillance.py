@@ -106,7 +106,7 @@ def coverage_quantiles_by_species(summaries: DataFrame) -> DataFrame:
     rows = summaries.distinct().select(
         "species",
         to_double("estimated_coverage").alias("cov"),
-        to_bigint("genome_length").cast("double").alias("len"),
+        to_double("genome_length").alias("len"),
     ).filter(F.col("cov").isNotNull() & F.col("len").isNotNull())
     q = F.percentile_approx("cov", [0.25, 0.5, 0.75], QUANTILE_ACCURACY)
     return rows.groupBy("species").agg(

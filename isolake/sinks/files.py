@@ -36,7 +36,8 @@ def _spread_units(df: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _tsv_field(c):
-    return F.coalesce(F.col(c).cast("string"), F.lit(""))
+    """A value as text; tabs and line breaks in it become spaces, so that every row keeps its columns."""
+    return F.translate(F.coalesce(F.col(c).cast("string"), F.lit("")), "\t\r\n", "   ")
 
 
 def _tsv(df: DataFrame, path: str, partition_cols: list[str], sort_cols: list[str]) -> None:

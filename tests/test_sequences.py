@@ -232,3 +232,22 @@ def test_split_hot_keys_give_the_same_distances(spark, read_rows, monkeypatch):
     monkeypatch.setattr(skew, "PAIRS_PER_TASK", 2)
     assert sorted(map(tuple, snp.snp_distance_matrix(aln).collect())) == snp_plain
     assert sorted(map(tuple, kmers.sketch_distance(reads, sk).collect())) == sketch_plain
+
+
+def test_estimates_stay_well_within_their_bounds(spark):
+    rng = random.Random(12)
+    base, genomes = random_genome(rng, 20_000), {}
+    for i in range(24):
+        bases = list(base)
+        for _ in range(25 * i):
+            bases[rng.randrange(len(bases))] = rng.choice("ACGT")
+        genomes[f"g{i:02}"] = "".join(bases)
+    reads = spark.createDataFrame([(s, g) for s, g in genomes.items()] * 2, "sample string, seq string")
+    exact = {s: set(canon_kmers(g, kmers.K)) for s, g in genomes.items()}
+    for r in kmers.sketch_genome_size(reads).collect():
+        assert abs(r.est_genome_size / len(exact[r.sample]) - 1) < 0.07
+    pairs = kmers.sketch_distance(reads.select("sample"), kmers.kmer_sketch(reads)).collect()
+    assert len(pairs) == 24 * 23 // 2
+    for r in pairs:
+        a, b = exact[r.sample_a], exact[r.sample_b]
+        assert abs(r.est_jaccard - len(a & b) / len(a | b)) < 0.035
