@@ -33,7 +33,7 @@ UNIT = 4
 #: The linear program ends when no more than this share of sequences could still be saved.
 GAP = 5e-3
 #: About how many bytes of token ids a task holds before it hands pieces on.
-HELD_BYTES = 8_000_000
+HELD_BYTES = 2_000_000
 _PIECE = {"start": "long", "length": "long", "ids": "binary", "ids_crc32": "long", "doc_tokens": "long", "steps": "long", "nth": "long"}
 
 

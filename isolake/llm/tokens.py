@@ -17,7 +17,7 @@ from functools import cache
 from tokenizers import Tokenizer
 
 #: Words that a worker remembers; past it, it starts anew.
-REMEMBERED = 400_000
+REMEMBERED = 150_000
 
 
 def _bytes(ids: list[int]) -> bytes:
