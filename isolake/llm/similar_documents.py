@@ -4,7 +4,8 @@
 2. Each set is cut into slightly more parts than two linked sets can differ in, by ranges of the n-grams'
    hashes. So two linked sets have an equal part, and documents without one never meet. N-grams of widespread
    passages are left out of the parts, which doesn't add differences, so a shared passage alone makes no part equal.
-3. Sets chained by equal parts form a block. In a block similar sets are gathered into groups, and a token-group
+3. Sets with an equal part are compared by their profiles, short counts of n-grams that show most unrelated sets to differ too
+   much. Sets chained by the pairs that are left form a block. In a block similar sets are gathered into groups, and a token-group
    matrix holds the union of each group's n-grams. The n-grams that a set shares with a union
    bound its similarity to every member; only groups that can reach the threshold are opened,
    and their members compared exactly.
@@ -40,9 +41,10 @@ TASK_SETS, TASK_NGRAMS = 1_500, 2_000_000
 HELD_PARTS = 500_000
 #: Sizes within this factor share a way of cutting.
 SPAN = 1.4
-#: Widespread n-grams are those in at least COMMON_IN of about COMMON_OF sampled documents. The sample only
-#: decides how many documents are compared, never which ones are linked.
+#: Widespread n-grams are those in at least COMMON_IN of COMMON_OF documents, and in COMMON_IN. All documents are counted, in
+#: lots of about LOT_NGRAMS n-grams. They only decide how many documents are compared, never which ones are linked.
 COMMON_IN, COMMON_OF = 4, 8_000
+LOT_NGRAMS = 2_000_000
 
 
 def ngram_sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
@@ -112,59 +114,98 @@ def signatures(ngrams: np.ndarray, percent: int, common: np.ndarray) -> np.ndarr
     return np.concatenate(out)
 
 
-def common_ngrams(docs: DataFrame, n: int) -> np.ndarray:
-    """Sorted hashes of the n-grams that many documents of a sample hold."""
-
-    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            for s in ngram_sets(b.column(0), n):
-                yield pa.RecordBatch.from_arrays([pa.array(s.view(np.int64))], ["ngram"])
-
-    share = min(1.0, COMMON_OF / max(1, docs.count()))
-    sample = docs.select("text").filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < 1_000_003 * share)
-    counts = sample.mapInArrow(hashes, "ngram long").groupBy("ngram").agg(F.count(F.lit(1)).alias("n"))
-    return np.sort(counts.filter(F.col("n") >= COMMON_IN).select("ngram").toArrow()["ngram"].to_numpy().view(np.uint64))
+def _profile(ngrams: np.ndarray) -> bytes:
+    """How many n-grams of a set fall into each of 64 to 4096 equal ranges, about eight or fewer in each. Two sets differ in at
+    least as many n-grams as their profiles do."""
+    bits = min(12, max(6, (len(ngrams) // 4).bit_length() - 1))
+    return np.minimum(np.bincount((mixed(ngrams) >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits), 255).astype(np.uint8).tobytes()
 
 
-def _described(docs: DataFrame, n: int, percent: int, common: np.ndarray) -> DataFrame:
-    """Two kinds of rows from one pass over ``docs`` (doc_id, text): doc_id with the ``size`` of its set and two hashes of
-    it, and the sets' signatures, as a ``part`` with its smallest holder ``a`` among those at hand or as two holders ``a`` and ``b`` of
-    one part. So a part that very many sets share stays small before any shuffle, and no list of parts is stored."""
-    names = ["doc_id", "size", "one", "two", "part", "a", "b"]
+def _described(docs: DataFrame, n: int) -> DataFrame:
+    """Two kinds of rows from one pass over ``docs`` (doc_id, text): doc_id with the ``size`` of its set, two hashes of it and
+    its profile, and each ``ngram`` that is widespread in a lot of documents, with the number of ``holders`` there."""
+    types = {"doc_id": pa.int64(), "size": pa.int64(), "one": pa.int64(), "two": pa.int64(), "profile": pa.binary(), "ngram": pa.int64(), "holders": pa.int64()}
 
-    def rows(**columns: np.ndarray) -> pa.RecordBatch:
+    def rows(**columns: np.ndarray | list[bytes]) -> pa.RecordBatch:
         length = len(next(iter(columns.values())))
-        return pa.RecordBatch.from_arrays([pa.array(columns[c].view(np.int64)) if c in columns else pa.nulls(length, pa.int64()) for c in names], names)
-
-    def holders(ids: np.ndarray, found: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        part = np.concatenate([np.empty(0, np.uint64), *found]).view(np.int64)
-        holder = np.repeat(ids, [len(f) for f in found])
-        order = np.lexsort((holder, part))
-        part, holder = part[order], holder[order]
-        new = np.diff(part, prepend=part[:1] - 1) != 0
-        least = holder[new][np.cumsum(new) - 1]
-        extra = ~new & (holder != least)
-        yield rows(part=part[new], a=holder[new])
-        if extra.any():
-            pairs = np.unique(np.stack([holder[extra], least[extra]]), axis=1)
-            yield rows(a=np.ascontiguousarray(pairs[0]), b=np.ascontiguousarray(pairs[1]))
+        return pa.RecordBatch.from_arrays([pa.array(columns[c], t) if c in columns else pa.nulls(length, t) for c, t in types.items()], list(types))
+
+    def widespread(lot: list[np.ndarray]) -> pa.RecordBatch:
+        ngram, holders = np.unique(np.concatenate([np.empty(0, np.uint64), *lot]), return_counts=True)
+        many = holders >= max(2, len(lot) * COMMON_IN / COMMON_OF)
+        return rows(ngram=ngram[many].view(np.int64), holders=holders[many])
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lot, held = [], 0
         for b in batches:
-            ids = b.column(0).to_numpy()
-            size, found, first, held = np.zeros(len(ids), np.int64), [], 0, 0
-            one, two = np.zeros((2, len(ids)), np.uint64)
+            size, profiles = np.zeros(len(b), np.int64), []
+            one, two = np.zeros((2, len(b)), np.uint64)
             for i, s in enumerate(ngram_sets(b.column(1), n)):
                 size[i], one[i], two[i] = len(s), mixed(s).sum(dtype=np.uint64), mixed(s ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64)
+                profiles.append(_profile(s))
+                lot.append(s)
+                held += len(s)
+                if held > LOT_NGRAMS:
+                    yield widespread(lot)
+                    lot, held = [], 0
+            yield rows(doc_id=b.column(0), size=size, one=one.view(np.int64), two=two.view(np.int64), profile=profiles)
+        yield widespread(lot)
+
+    return docs.select("doc_id", "text").mapInArrow(described, "doc_id long, size long, one long, two long, profile binary, ngram long, holders long")
+
+
+def common_ngrams(rows: DataFrame) -> np.ndarray:
+    """Sorted hashes of the widespread n-grams, from the rows of ``_described``. There are at most COMMON_OF / COMMON_IN times
+    as many as a document has on average."""
+    least = max(COMMON_IN, rows.filter("size is not null").count() * COMMON_IN / COMMON_OF)
+    counts = rows.filter("ngram is not null").groupBy("ngram").agg(F.sum("holders").alias("n"))
+    return np.sort(counts.filter(F.col("n") >= least).select("ngram").toArrow()["ngram"].to_numpy().view(np.uint64))
+
+
+def _parts(docs: DataFrame, n: int, percent: int, common: np.ndarray) -> DataFrame:
+    """(part, a): the signatures of every document's set. Of equal sets at hand the one with the smallest id is enough."""
+
+    def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows() -> pa.RecordBatch:
+            part = np.concatenate([np.empty(0, np.uint64), *found]).view(np.int64)
+            return pa.RecordBatch.from_arrays([pa.array(part), pa.array(np.repeat(np.array(holders, np.int64), [len(f) for f in found]))], ["part", "a"])
+
+        for b in batches:
+            found, holders, held, least = [], [], 0, {}
+            for doc_id, s in zip(b.column(0).to_pylist(), ngram_sets(b.column(1), n), strict=True):
+                key = len(s), int(mixed(s).sum(dtype=np.uint64))
+                if least.get(key, doc_id + 1) <= doc_id:
+                    continue
+                least[key] = doc_id
                 found.append(signatures(s, percent, common))
+                holders.append(doc_id)
                 held += len(found[-1])
                 if held > HELD_PARTS:
-                    yield from holders(ids[first : i + 1], found)
-                    found, first, held = [], i + 1, 0
-            yield from holders(ids[first:], found)
-            yield rows(doc_id=ids, size=size, one=one, two=two)
-
-    return docs.select("doc_id", "text").mapInArrow(described, ", ".join(f"{c} long" for c in names))
+                    yield rows()
+                    found, holders, held = [], [], 0
+            yield rows()
+
+    return docs.select("doc_id", "text").mapInArrow(signed, "part long, a long")
+
+
+def near_profiles(sizes: list[int], profiles: list[bytes], percent: int) -> Iterator[tuple[int, int]]:
+    """Pairs that connect all sets whose profiles don't rule out a link."""
+    size, root = np.array(sizes), np.arange(len(sizes))
+    length = np.array([len(p) for p in profiles])
+    for width in np.unique(length).tolist():
+        # profiles that are longer yet belong to sets too large for a link
+        own, longer = np.flatnonzero(length == width), np.flatnonzero((length > width) & (length * percent <= 200 * width))
+        at = np.concatenate([own, longer])
+        counts = np.stack([np.frombuffer(profiles[i], np.uint8).reshape(width, -1).sum(axis=1, dtype=np.int16) for i in at])
+        for k, i in enumerate(own.tolist()):
+            rest = np.flatnonzero(root[at[k + 1 :]] != root[i]) + k + 1
+            for first in range(0, len(rest), 4096):
+                some = rest[first : first + 4096]
+                differ = np.abs(counts[some] - counts[k]).sum(axis=1, dtype=np.int64)
+                for j in at[some[(100 + percent) * differ <= (100 - percent) * (size[i] + size[at[some]])]].tolist():
+                    if root[i] != root[j]:
+                        root[root == root[j]] = root[i]
+                        yield i, j
 
 
 def _set_bytes(text: Column, n: int) -> Column:
@@ -216,12 +257,30 @@ def links_in_block(sets: list[np.ndarray], percent: int, sides: list[int], every
                     yield order[i], order[j], connects
 
 
-def _blocks(rows: DataFrame) -> DataFrame:
-    """(node, component): documents chained by equal parts, from the rows of ``_described``."""
-    # plain rows are half the size of partial sets of holders, since nearly every part has one holder
-    least = F.min("a").over(Window.partitionBy("part")).alias("b")
-    across = rows.filter("part is not null").select("part", "a").select("a", least).filter("a != b")
-    return connected_components(rows.filter("b is not null").select("a", "b").union(across).distinct())
+def _blocks(found: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
+    """(node, component): sets chained by equal parts, if their profiles allow a link. ``found`` has the rows of ``_parts``,
+    ``profiles`` node, size and profile.
+
+    All holders of a part meet at its smallest holder, so each set goes there once, however many parts they share."""
+    part = Window.partitionBy("part")
+    met = found.select("a", F.min("a").over(part).alias("b"), F.max("a").over(part).alias("last")).filter("b != last").select("a", "b").distinct()
+
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = chain.from_iterable(zip(*(c.to_pylist() for c in b.columns), strict=True) for b in batches)
+        pairs: list[tuple[int, int]] = []
+        for _, group in groupby(rows, key=lambda r: r[0]):
+            _, nodes, sizes, held = zip(*group, strict=True)
+            pairs.extend((nodes[i], nodes[j]) for i, j in near_profiles(sizes, held, percent))
+            if len(pairs) > 10_000:
+                yield batch(pairs)
+                pairs = []
+        yield batch(pairs)
+
+    def batch(pairs: list[tuple[int, int]]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([p[k] for p in pairs], pa.int64()) for k in (0, 1)], ["a", "b"])
+
+    met = met.join(profiles.withColumnRenamed("node", "a"), "a").select("b", "a", "size", "profile")
+    return connected_components(met.repartition("b").sortWithinPartitions("b").mapInArrow(near, "a long, b long"))
 
 
 def _links(members: DataFrame, percent: int, every: bool, partners: bool) -> DataFrame:
@@ -272,10 +331,12 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, links: boo
     their classes are linked. These lists grow with the square of a group of different near copies."""
     links = links or partners
     docs = docs.filter("doc_id is not null").select("doc_id", "text")
-    path = new_store_path(docs.sparkSession, "set-parts")
-    rows = stored(_described(docs, n, percent, common_ngrams(docs, n)), path)
+    path = new_store_path(docs.sparkSession, "described-sets")
+    rows = stored(_described(docs, n), path)
     sets = cut_lineage(rows.filter("size is not null").select("doc_id", "size", "one", "two"), "ngram-sets")
-    blocks = _blocks(rows).select(F.col("node").alias("doc_id"), F.col("component").alias("block"))
+    profiles = rows.filter("size > 0").groupBy("one", "two").agg(F.min("doc_id").alias("node"), F.first("size").alias("size"), F.first("profile").alias("profile"))
+    found = _parts(docs, n, percent, common_ngrams(rows))
+    blocks = _blocks(found, profiles.select("node", "size", "profile"), percent).select(F.col("node").alias("doc_id"), F.col("component").alias("block"))
     drop_made(docs.sparkSession, path)  # the sets and the components are tables of their own
     held = sets.filter("size > 0").groupBy("one", "two").agg(F.min("doc_id").alias("node"), (F.count_distinct("doc_id") if links else F.lit(1).cast("long")).alias("copies"))
     # of documents with one set, the first stands for all

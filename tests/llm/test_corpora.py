@@ -6,6 +6,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -132,6 +133,23 @@ def test_every_link_is_returned(spark, monkeypatch, task_sets):
     assert {i: r.n_links for i, r in got.items()} == {i: sum(a == i for a, _ in linked) for i in got}
 
 
+def test_widespread_ngrams_are_counted_over_all_documents(spark, monkeypatch):
+    monkeypatch.setattr(similar_documents, "COMMON_OF", 50)  # widespread: in 8 % of the documents
+    docs = _docs(spark, [f"own{i} all" + " often" * (i % 10 == 0) + " seldom" * (i % 25 == 0) for i in range(400)])
+    ngrams = similar_documents.ngram_sets(pa.array(["all often"]), 1)
+    assert similar_documents.common_ngrams(similar_documents._described(docs, 1)).tolist() == next(ngrams).tolist()
+
+
+def test_documents_chained_by_passages_are_not_gathered(spark, monkeypatch):
+    compared, links = [], similar_documents._links
+    monkeypatch.setattr(similar_documents, "_links", lambda members, *args: compared.append(members.count()) or links(members, *args))
+    passage = lambda i: " ".join(f"p{i}w{k}" for k in range(40))
+    texts = [f"{passage(i)} {passage(i + 1)}" for i in range(60)]  # each shares half of its words with the next
+    got = similar_documents.similar_documents(_docs(spark, [*texts, texts[0] + " more"]), 1, 80).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i % 60 for i in range(61)}
+    assert compared == [2]
+
+
 def test_model_scores_sum_to_one_and_follow_training(spark, monkeypatch):
     monkeypatch.setattr(language_model, "LOT_BYTES", 300)  # many lots
     monkeypatch.setattr(language_model, "STRETCH", 3)
