@@ -251,3 +251,23 @@ def test_estimates_stay_well_within_their_bounds(spark):
     for r in pairs:
         a, b = exact[r.sample_a], exact[r.sample_b]
         assert abs(r.est_jaccard - len(a & b) / len(a | b)) < 0.035
+
+
+def test_kmers_are_cut_from_bounded_lots(spark, monkeypatch):
+    letters = random.Random(3).choices("ACGT", k=2_000)
+    rows = spark.createDataFrame([("a", "".join(letters)), ("b", "ACGTN" * 9), ("a", None), ("b", "".join(letters[:70]))], "sample string, seq string").coalesce(1)
+    totals = lambda: sorted(map(tuple, kmers._totals(kmers.kmer_counts(rows, 21, totals=True)).collect()), key=str)
+    expected, make = totals(), kmers._make_counter
+
+    def checked():
+        count = make()
+
+        def bounded(samples, seqs, *args):
+            assert sum(len(s or "") for s in seqs) < 250
+            return count(samples, seqs, *args)
+
+        return bounded
+
+    monkeypatch.setattr(kmers, "LOT_LETTERS", 100, raising=False)
+    monkeypatch.setattr(kmers, "_make_counter", checked)
+    assert totals() == expected
