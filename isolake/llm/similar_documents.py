@@ -20,12 +20,14 @@ Null texts and texts without words have an empty set and are linked with nothing
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import cache
 from itertools import chain, count, groupby
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,9 +43,12 @@ TASK_SETS, TASK_NGRAMS = 1_500, 2_000_000
 HELD_PARTS = 500_000
 #: Sizes within this factor share a way of cutting.
 SPAN = 1.4
-#: Widespread n-grams are those in at least COMMON_IN of COMMON_OF documents, and in COMMON_IN. All documents are counted, in
-#: lots of about LOT_NGRAMS n-grams. They only decide how many documents are compared, never which ones are linked.
+#: Widespread n-grams are those in at least COMMON_IN of COMMON_OF documents, and in COMMON_IN. They are counted exactly, over all
+#: documents. They only decide how many documents are compared, never which ones are linked.
 COMMON_IN, COMMON_OF = 4, 8_000
+#: N-grams are first counted in 2**BUCKET_BITS buckets, which tasks hand on in slices of SLICE; then those in full buckets are
+#: counted one by one, LOT_NGRAMS at a time.
+BUCKET_BITS, SLICE = 22, 1 << 16
 LOT_NGRAMS = 2_000_000
 
 
@@ -121,21 +126,61 @@ def _profile(ngrams: np.ndarray) -> bytes:
     return np.minimum(np.bincount((mixed(ngrams) >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits), 255).astype(np.uint8).tobytes()
 
 
+def _bucket(ngrams: np.ndarray) -> np.ndarray:
+    return (mixed(ngrams) >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
+
+
+def _least(documents: int) -> float:
+    """The number of documents from which on an n-gram is widespread."""
+    return max(COMMON_IN, documents * COMMON_IN / COMMON_OF)
+
+
+def _full_buckets(docs: DataFrame, n: int) -> np.ndarray:
+    """Whether each bucket holds as many n-grams of ``docs``, counted once for each document, as a widespread one has documents.
+    So every widespread n-gram is in a full bucket, and most others aren't."""
+    least = _least(docs.count())
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros(1 << BUCKET_BITS, np.uint32)
+        for b in batches:
+            for s in ngram_sets(b.column(0), n):
+                np.add.at(held, _bucket(s), np.uint32(1))
+        for k, part in enumerate(held.reshape(-1, SLICE)):
+            if most := int(part.max()):
+                counts = zstandard.compress(part.astype(np.min_scalar_type(most)).tobytes(), 1)
+                yield pa.RecordBatch.from_pydict({"slice": pa.array([k], pa.int32()), "counts": pa.array([counts], pa.binary())})
+
+    def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = defaultdict(lambda: np.zeros(SLICE, np.int64))
+        for b in batches:
+            for k, counts in zip(*b.columns, strict=True):
+                raw = zstandard.decompress(counts.as_py())
+                sums[k.as_py()] += np.frombuffer(raw, f"u{len(raw) // SLICE}")
+        buckets = np.concatenate([np.empty(0, np.int64), *(k * SLICE + np.flatnonzero(v >= least) for k, v in sums.items())])
+        yield pa.RecordBatch.from_arrays([pa.array(buckets)], ["bucket"])
+
+    found = np.zeros(1 << BUCKET_BITS, bool)
+    slices = docs.select("text").mapInArrow(counted, "slice int, counts binary").repartition("slice")
+    found[slices.mapInArrow(full, "bucket long").toArrow()["bucket"].to_numpy()] = True
+    return found
+
+
 def _described(docs: DataFrame, n: int) -> DataFrame:
-    """Two kinds of rows from one pass over ``docs`` (doc_id, text): doc_id with the ``size`` of its set, two hashes of it and
-    its profile, and each ``ngram`` that is widespread in a lot of documents, with the number of ``holders`` there."""
+    """Two kinds of rows for ``docs`` (doc_id, text): doc_id with the ``size`` of its set, two hashes of it and
+    its profile, and each ``ngram`` that may be widespread with its number of ``holders`` in a lot of documents."""
     types = {"doc_id": pa.int64(), "size": pa.int64(), "one": pa.int64(), "two": pa.int64(), "profile": pa.binary(), "ngram": pa.int64(), "holders": pa.int64()}
+    full = np.packbits(_full_buckets(docs, n))
 
     def rows(**columns: np.ndarray | list[bytes]) -> pa.RecordBatch:
         length = len(next(iter(columns.values())))
         return pa.RecordBatch.from_arrays([pa.array(columns[c], t) if c in columns else pa.nulls(length, t) for c, t in types.items()], list(types))
 
-    def widespread(lot: list[np.ndarray]) -> pa.RecordBatch:
+    def counted(lot: list[np.ndarray]) -> pa.RecordBatch:
         ngram, holders = np.unique(np.concatenate([np.empty(0, np.uint64), *lot]), return_counts=True)
-        many = holders >= max(2, len(lot) * COMMON_IN / COMMON_OF)
-        return rows(ngram=ngram[many].view(np.int64), holders=holders[many])
+        return rows(ngram=ngram.view(np.int64), holders=holders)
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        may_be_common = np.unpackbits(full).view(bool)
         lot, held = [], 0
         for b in batches:
             size, profiles = np.zeros(len(b), np.int64), []
@@ -143,13 +188,13 @@ def _described(docs: DataFrame, n: int) -> DataFrame:
             for i, s in enumerate(ngram_sets(b.column(1), n)):
                 size[i], one[i], two[i] = len(s), mixed(s).sum(dtype=np.uint64), mixed(s ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64)
                 profiles.append(_profile(s))
-                lot.append(s)
-                held += len(s)
+                lot.append(s[may_be_common[_bucket(s)]])
+                held += len(lot[-1])
                 if held > LOT_NGRAMS:
-                    yield widespread(lot)
+                    yield counted(lot)
                     lot, held = [], 0
             yield rows(doc_id=b.column(0), size=size, one=one.view(np.int64), two=two.view(np.int64), profile=profiles)
-        yield widespread(lot)
+        yield counted(lot)
 
     return docs.select("doc_id", "text").mapInArrow(described, "doc_id long, size long, one long, two long, profile binary, ngram long, holders long")
 
@@ -157,7 +202,7 @@ def _described(docs: DataFrame, n: int) -> DataFrame:
 def common_ngrams(rows: DataFrame) -> np.ndarray:
     """Sorted hashes of the widespread n-grams, from the rows of ``_described``. There are at most COMMON_OF / COMMON_IN times
     as many as a document has on average."""
-    least = max(COMMON_IN, rows.filter("size is not null").count() * COMMON_IN / COMMON_OF)
+    least = _least(rows.filter("size is not null").count())
     counts = rows.filter("ngram is not null").groupBy("ngram").agg(F.sum("holders").alias("n"))
     return np.sort(counts.filter(F.col("n") >= least).select("ngram").toArrow()["ngram"].to_numpy().view(np.uint64))
 

@@ -140,6 +140,13 @@ def test_widespread_ngrams_are_counted_over_all_documents(spark, monkeypatch):
     assert similar_documents.common_ngrams(similar_documents._described(docs, 1)).tolist() == next(ngrams).tolist()
 
 
+def test_ngrams_rare_in_every_lot_are_counted_exactly(spark, monkeypatch):
+    monkeypatch.setattr(similar_documents, "LOT_NGRAMS", 20)  # about ten documents in each lot
+    docs = _docs(spark, [f"own{i} " + "four" * (i % 25 == 0) + "three" * (i % 33 == 1) for i in range(100)]).repartition(3)
+    ngrams = similar_documents.ngram_sets(pa.array(["four"]), 1)
+    assert similar_documents.common_ngrams(similar_documents._described(docs, 1)).tolist() == next(ngrams).tolist()
+
+
 def test_documents_chained_by_passages_are_not_gathered(spark, monkeypatch):
     compared, links = [], similar_documents._links
     monkeypatch.setattr(similar_documents, "_links", lambda members, *args: compared.append(members.count()) or links(members, *args))
