@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import struct
+from codecs import charmap_decode
 from functools import cache
 
 from tokenizers import Tokenizer
@@ -29,11 +30,12 @@ class _Uncut(Exception):
     """White space that must not be cut."""
 
 
-def _byte_letters() -> dict[int, str]:
-    """How byte-level tokenizers write each byte: printable ones as they are, others from U+0100 on."""
+def _byte_letters() -> str:
+    """How byte-level tokenizers write each of the 256 bytes: printable ones as they are, others from U+0100 on."""
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in printable]
-    return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
+    letters = {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
+    return "".join(letters[b] for b in range(256))
 
 
 class _Words(dict):
@@ -42,8 +44,8 @@ class _Words(dict):
     def __init__(self, tokenizer: Tokenizer, lead: str):
         self.tokenizer, self.lead = tokenizer, lead
         self.normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
-        probe = "".join(map(chr, range(33, 127)))
-        self.ascii = {probe: str, probe.lower(): str.lower}.get(self.normalize(probe), self.normalize)
+        probe = "".join(c for c in map(chr, range(33, 0x300)) if not c.isspace())  # beyond, characters can combine
+        self.simple = {probe: str, probe.lower(): str.lower}.get(self.normalize(probe), self.normalize)
         self.tokenize = tokenizer.model.tokenize
         self.letters = _byte_letters()
         self.marks = {m: _bytes(tokenizer.encode(m, add_special_tokens=False).ids) for m in ".,;:!?"}
@@ -51,7 +53,10 @@ class _Words(dict):
 
     def ends_in_letter(self, word: str) -> bool:
         last = word[-1:]
-        return last.isalpha() and (last.isascii() or self.normalize(last).isalpha())
+        return last.isalpha() and (last.isascii() or self.normalized(last).isalpha())
+
+    def normalized(self, word: str) -> str:
+        return self.simple(word) if max(word) < "\u0300" else self.normalize(word)
 
     def __missing__(self, word: str) -> bytes:
         if not word or word[0].isspace():
@@ -61,10 +66,10 @@ class _Words(dict):
             ids = self[word] = self[word[:-1]] + mark
             return ids
         if word.isascii():
-            text = written = self.ascii(word)
+            text = written = self.simple(word)
         else:
-            text = self.normalize(word)
-            written = text.encode().decode("latin-1").translate(self.letters)
+            text = self.normalized(word)
+            written = charmap_decode(text.encode(), "strict", self.letters)[0]
         if text.isalpha():  # one piece for the model
             found = [t.id for t in self.tokenize(self.start + written)]
         else:

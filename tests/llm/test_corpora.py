@@ -32,6 +32,16 @@ def test_cut_texts_have_the_tokenizers_own_ids(name):
         assert np.frombuffer(token_ids(text, path), "<u4").tolist() == plain.encode(text or "", add_special_tokens=False).ids
 
 
+@needs_tokenizers
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_accented_words_have_the_tokenizers_own_ids(name):
+    path = tokenizer_path(name)
+    plain = Tokenizer.from_file(path)
+    for i in range(0xA1, 0x390):
+        text = f"{chr(i)}a A{chr(i)}, e\u0301{chr(i)}"
+        assert np.frombuffer(token_ids(text, path), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, text
+
+
 @needs_tokenizers
 def test_packed_pieces_cover_every_token_once(spark):
     path = tokenizer_path("byte_bpe_50k.json")
