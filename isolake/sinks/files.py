@@ -1,13 +1,18 @@
 """Writers of the job outputs labs and repositories read.
 
 Every writer partitions by the folder key the consumer expects (run, sample, cluster,
-species folder) and writes with Spark's commit protocol, so a failed task is retried
-without leaving partial files behind.
+species folder), and a failed task is retried without leaving partial files behind.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import os
+import uuid
+from collections.abc import Iterator
+from hashlib import sha256
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isolake.operators.qc import QC_HEADER
@@ -35,6 +40,43 @@ def _spread_units(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.repartition(n, *keys)
 
 
+# Characters that Spark writes as %XX in the name of a partition's folder.
+ESCAPED = {c: f"%{c:02X}" for c in [*range(1, 32), 127, *map(ord, "\"#%'*/:=?\\{[]^")]}
+
+
+def _local_folder(spark: SparkSession, path: str) -> str | None:
+    """``path`` as the operating system knows it, if it is on a local or mounted disk."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return store.makeQualified(p).toUri().getPath() if store.getUri().getScheme() == "file" else None
+
+
+def _write_texts(files: DataFrame, path: str) -> None:
+    """One file for each row of ``files``, whose last column is the text and whose others, distinct together, name its folder.
+
+    On a disk Spark's writer starts several processes for each file, to set permissions. That takes far longer than
+    writing a small file, so there the tasks write the files themselves, each under its name only once it is complete."""
+    *keys, value = files.columns
+    folder = _local_folder(files.sparkSession, path)
+
+    def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            for *values, text in zip(*(c.to_pylist() for c in b.columns), strict=True):
+                names = [f"{k}={v.translate(ESCAPED) if v else '__HIVE_DEFAULT_PARTITION__'}" for k, v in zip(keys, values, strict=True)]
+                place = os.path.join(folder, *names)
+                os.makedirs(place, exist_ok=True)
+                begun = os.path.join(place, f".{uuid.uuid4().hex}")
+                with open(begun, "w", encoding="utf-8", newline="") as f:
+                    f.write(f"{text}\n")
+                os.replace(begun, os.path.join(place, f"part-{sha256(repr(values).encode()).hexdigest()[:16]}.txt"))
+            yield b.slice(0, 0)
+
+    if folder:  # no row is left for Spark's writer, which empties the folder before and marks it as complete after
+        files = files.select(*[F.col(k).cast("string").alias(k) for k in keys], value)
+        files = files.mapInArrow(written, files.schema)
+    files.write.mode("overwrite").partitionBy(*keys).text(path)
+
+
 def _tsv_field(c):
     """A value as text; tabs and line breaks in it become spaces, so that every row keeps its columns."""
     return F.translate(F.coalesce(F.col(c).cast("string"), F.lit("")), "\t\r\n", "   ")
@@ -53,7 +95,7 @@ def _tsv(df: DataFrame, path: str, partition_cols: list[str], sort_cols: list[st
     files = _spread_units(keyed, partition_cols).groupBy(*partition_cols).agg(F.array_sort(F.collect_list("r")).alias("rows"))
     # The text writer ends every value with a newline itself.
     text = F.concat(F.lit(header + "\n"), F.array_join(F.transform("rows", lambda x: x["line"]), "\n"))
-    files.select(*partition_cols, text.alias("value")).write.mode("overwrite").partitionBy(*partition_cols).text(path)
+    _write_texts(files.select(*partition_cols, text.alias("value")), path)
 
 
 def write_gene_reports(report: DataFrame, path: str) -> None:
@@ -122,8 +164,8 @@ def write_sorted_table(df: DataFrame, path: str, key: str) -> None:
 
 def write_html_reports(html: DataFrame, path: str) -> None:
     """One HTML document per run and sample."""
-    (_spread_units(html.select("run_name", "wgs_id", "html"), ["run_name", "wgs_id"])
-         .write.mode("overwrite").partitionBy("run_name", "wgs_id").text(path))
+    keys = ["run_name", "wgs_id"]
+    _write_texts(_spread_units(html, keys).groupBy(*keys).agg(F.array_join(F.array_sort(F.collect_list("html")), "\n").alias("html")), path)
 
 
 def write_merged_reports(lines: DataFrame, path: str) -> str:

@@ -117,6 +117,28 @@ def test_sinks_write_partitioned_files(spark, data_root, scratch):
     assert all(p.startswith("run_name=") for p in os.listdir(f"{scratch}/sheets") if not p.startswith(("_", ".")))
 
 
+def test_small_files_are_as_spark_names_and_fills_them(spark, scratch, monkeypatch):
+    names = ["a", "ä b", "x=1/2", "50%", "q\"'?*[]{}^:#\\", "tab\there", "", None]  # made-up ids
+    rows = spark.createDataFrame([(n, f"s{i}", g, f"é {g}") for i, n in enumerate(names) for g in ("g2", "g1")], "run_name string, wgs_id string, gene_symbol string, product_name string")
+    found = []
+    for name in ("tasks", "spark", "tasks"):  # the second time over the first
+        out.write_gene_reports(rows, f"{scratch}/{name}")
+        found.append({str(f.parent.relative_to(f"{scratch}/{name}")): f.read_text() for f in Path(scratch, name).glob("*/*/part-*")})
+        assert Path(scratch, name, "_SUCCESS").exists()
+        monkeypatch.setattr(out, "_local_folder", lambda *_: None) if name == "tasks" else monkeypatch.undo()
+    assert found[0] == found[1] == found[2]
+    assert len(found[0]) == len(names)
+    assert found[0]["run_name=a/wgs_id=s0"] == "Gene_symbol\tproduct_name\ng1\té g1\ng2\té g2\n"
+
+
+def test_reports_on_disk_start_no_process_for_each_file(spark, scratch):
+    rows = spark.range(3).selectExpr("'r' AS run_name", "concat('s', id) AS wgs_id", "'g' AS gene_symbol", "'p' AS product_name")
+    out.write_gene_reports(rows, f"{scratch}/reports")
+    # Spark's writer, which starts some, leaves a checksum file beside each of its own
+    assert len(list(Path(scratch).glob("reports/*/*/part-*"))) == 3
+    assert not list(Path(scratch).glob("reports/*/*/.*"))
+
+
 def _tsv_files(folder):
     return sorted(p for p in Path(folder).rglob("part-*") if not p.name.endswith(".crc"))
 
