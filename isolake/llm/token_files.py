@@ -16,11 +16,12 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isolake.llm.tokens import token_ids
@@ -82,46 +83,61 @@ def decode(n: int, states: bytes, words: bytes, shares: np.ndarray, token_of: np
     return out
 
 
+@cache
+def _zstd() -> tuple[zstandard.ZstdCompressor, zstandard.ZstdDecompressor]:
+    return zstandard.ZstdCompressor(1), zstandard.ZstdDecompressor()
+
+
 def _packed(ids: bytes) -> bytes:
     """Ids for a table in between: first all low bytes, then the next ones, which are nearly all zero."""
-    return zstandard.compress(np.frombuffer(ids, np.uint8).reshape(-1, 4).T.tobytes(), 1)
+    return _zstd()[0].compress(np.frombuffer(ids, np.uint8).reshape(-1, 4).T.tobytes())
 
 
 def _unpacked(packed: bytes) -> bytes:
-    return np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1).T.tobytes()
+    return np.frombuffer(_zstd()[1].decompress(packed), np.uint8).reshape(4, -1).T.tobytes()
 
 
-def _tokenized(text: Column, tokenizer: str, end: int) -> Column:
+def _tokenized(docs: DataFrame, tokenizer: str, end: int) -> DataFrame:
+    """Two kinds of rows for ``docs`` (doc_id, text): doc_id with its packed ``ids``, and each ``token`` with its number ``n`` in a task."""
     last = end.to_bytes(4, "little")
+    types = {"doc_id": pa.int64(), "ids": pa.binary(), "token": pa.int64(), "n": pa.int64()}
 
-    @F.arrow_udf("binary")
-    def ids(texts: pa.Array) -> pa.Array:
-        return pa.array((_packed(token_ids(t.as_py(), tokenizer) + last) for t in texts), pa.binary())
+    def rows(**columns: pa.Array | np.ndarray | list[bytes]) -> pa.RecordBatch:
+        length = len(next(iter(columns.values())))
+        return pa.RecordBatch.from_arrays([pa.array(columns[c], t) if c in columns else pa.nulls(length, t) for c, t in types.items()], list(types))
 
-    return ids(text)
+    def added(n: np.ndarray, lot: list[bytes]) -> np.ndarray:
+        more = np.bincount(np.frombuffer(b"".join(lot), "<u4"), minlength=len(n))
+        more[: len(n)] += n
+        return more
 
+    def tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n, lot, held = np.zeros(0, np.int64), [], 0
+        for b in batches:
+            packed = []
+            for text in b.column(1):
+                lot.append(token_ids(text.as_py(), tokenizer) + last)
+                packed.append(_packed(lot[-1]))
+                held += len(lot[-1])
+                if held > BLOCK:
+                    n, lot, held = added(n, lot), [], 0
+            yield rows(doc_id=b.column(0), ids=packed)
+        n = added(n, lot)
+        yield rows(token=np.flatnonzero(n), n=n[n > 0])
 
-def _shares(tokens: DataFrame) -> np.ndarray:
-    """From the counts of all tokens; a row for each token and batch is all that moves."""
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(tokenized, "doc_id long, ids binary, token long, n long")
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            n = np.zeros(0, np.int64)
-            for packed in b.column(0):
-                more = np.bincount(np.frombuffer(_unpacked(packed.as_py()), "<u4"), minlength=len(n))
-                more[: len(n)] += n
-                n = more
-            ids = np.flatnonzero(n)
-            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(n[ids])], ["id", "n"])
 
-    rows = tokens.select("ids").mapInArrow(counted, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
-    return frequencies(np.bincount(rows["id"].to_numpy(), rows["n"].to_numpy()).astype(np.int64))
+def _shares(tokens: DataFrame) -> np.ndarray:
+    """From the counts of all tokens in the rows of ``_tokenized``."""
+    rows = tokens.filter("token is not null").groupBy("token").agg(F.sum("n").alias("n")).toArrow()
+    return frequencies(np.bincount(rows["token"].to_numpy(), rows["n"].to_numpy()).astype(np.int64))
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end: int = 1) -> None:
     """Write the tokens of ``docs`` (doc_id: long, text) below ``path``: blocks, and the frequency table."""
     spark = docs.sparkSession
-    tokens = cut_lineage(docs.select("doc_id", _tokenized(F.col("text"), tokenizer, end).alias("ids")), "document-tokens")
+    tokens = cut_lineage(_tokenized(docs, tokenizer, end), "document-tokens")
     shares = _shares(tokens)
     spark.createDataFrame(pa.table({"id": np.arange(len(shares)), "share": shares.astype(np.int64)})).coalesce(1).write.parquet(f"{path}/frequencies")
 
@@ -147,7 +163,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end: int = 1)
 
     long, raw = pa.int64(), pa.binary()
     schema = pa.schema([("part", pa.int32()), ("part_start", long), ("doc_ids", pa.list_(long)), ("doc_tokens", pa.list_(long)), ("states", raw), ("words", raw), ("crc32", long)])
-    ordered = tokens.repartitionByRange("doc_id").sortWithinPartitions("doc_id").select(F.spark_partition_id().alias("part"), "doc_id", "ids")
+    ordered = tokens.filter("ids is not null").select("doc_id", "ids").repartitionByRange("doc_id").sortWithinPartitions("doc_id").select(F.spark_partition_id().alias("part"), "doc_id", "ids")
     ordered.mapInArrow(blocks, BLOCKS).write.parquet(f"{path}/blocks")
 
 

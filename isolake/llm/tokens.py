@@ -17,8 +17,9 @@ from functools import cache
 
 from tokenizers import Tokenizer
 
-#: Words that a worker remembers; past it, it starts anew.
+#: Words that a worker remembers; past it, those not met lately are forgotten.
 REMEMBERED = 150_000
+_MARKS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
 def _bytes(ids: list[int]) -> bytes:
@@ -48,7 +49,9 @@ class _Words(dict):
         self.simple = {probe: str, probe.lower(): str.lower}.get(self.normalize(probe), self.normalize)
         self.tokenize = tokenizer.model.tokenize
         self.letters = _byte_letters()
-        self.marks = {m: _bytes(tokenizer.encode(m, add_special_tokens=False).ids) for m in ".,;:!?"}
+        self.older: dict[str, bytes] = {}
+        self.marks: dict[str, bytes] = {}
+        self.four = [i.to_bytes(4, "little") for i in range(tokenizer.get_vocab_size())]
         self.start = "".join(w for w, _ in tokenizer.pre_tokenizer.pre_tokenize_str(f"{lead}a"))[:-1]
 
     def ends_in_letter(self, word: str) -> bool:
@@ -58,23 +61,44 @@ class _Words(dict):
     def normalized(self, word: str) -> str:
         return self.simple(word) if max(word) < "\u0300" else self.normalize(word)
 
+    def forget(self) -> None:
+        """Keep the words met since the last call, and of these later only those met again."""
+        self.older = dict(self)
+        self.clear()
+
+    def piece(self, written: str) -> bytes:
+        four = self.four
+        return b"".join([four[t.id] for t in self.tokenize(self.start + written)])
+
+    def marked(self, marks: str) -> bytes:
+        if marks not in self.marks:
+            self.marks[marks] = _bytes(self.tokenizer.encode(marks, add_special_tokens=False).ids)
+        return self.marks[marks]
+
     def __missing__(self, word: str) -> bytes:
+        if ids := self.older.pop(word, None):
+            self[word] = ids
+            return ids
+        if word.isascii() and word.isalpha():
+            ids = self[word] = self.piece(self.simple(word))
+            return ids
         if not word or word[0].isspace():
             raise _Uncut
-        mark = self.marks.get(word[-1])
-        if mark and self.ends_in_letter(word[:-1]):  # always a piece of its own
-            ids = self[word] = self[word[:-1]] + mark
-            return ids
+        if word[-1] in _MARKS:
+            plain = word.rstrip(_MARKS)
+            if len(word) - len(plain) <= 3 and self.ends_in_letter(plain):  # marks behind a letter are a piece of their own
+                ids = self[word] = self[plain] + self.marked(word[len(plain) :])
+                return ids
         if word.isascii():
             text = written = self.simple(word)
         else:
             text = self.normalized(word)
             written = charmap_decode(text.encode(), "strict", self.letters)[0]
         if text.isalpha():  # one piece for the model
-            found = [t.id for t in self.tokenize(self.start + written)]
+            ids = self.piece(written)
         else:
-            found = self.tokenizer.encode(self.lead + word, add_special_tokens=False).ids
-        ids = self[word] = _bytes(found)
+            ids = _bytes(self.tokenizer.encode(self.lead + word, add_special_tokens=False).ids)
+        self[word] = ids
         return ids
 
 
@@ -90,8 +114,8 @@ class _Encoder:
 
     def ids(self, text: str) -> bytes:
         for words in (self.first, self.later):
-            if len(words) > REMEMBERED:
-                words.clear()
+            if len(words) > REMEMBERED * 2 // 3:
+                words.forget()
         if any(name in text for name in self.special):  # each is one id, wherever it stands
             return self.whole(text)
         out: list[bytes] = []

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from isolake.llm import language_model, mixing, packing, similar_documents, token_files, toxicity
+from isolake.llm import language_model, mixing, packing, similar_documents, token_files, tokens, toxicity
 from isolake.llm.tokens import token_ids, tokenizer_path
 
 TEXTS = [None, "", " ", "a  b ", "\n\n x\n", "it's Don't 's", "É É a", "İ! I", "one\ntwo three, four.", "😀 <|endoftext|>", "a <|endoftext|> b", "a<|startoftext|>", "word " * 3000]
@@ -42,6 +42,28 @@ def test_accented_words_have_the_tokenizers_own_ids(name):
         assert np.frombuffer(token_ids(text, path), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, text
 
 
+@needs_tokenizers
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_marks_behind_words_have_the_tokenizers_own_ids(name):
+    path = tokenizer_path(name)
+    plain = Tokenizer.from_file(path)
+    for word in ("geht.###", "NO!!", "don't!", "dogs'", "it's'", "a's", "x'll.", "5%$", "é?!.", "a_b_", "a-", "a....", "'''", "ß**", "ª!", "²!", "á!"):
+        for text in (word, f"so {word} {word}\n{word}"):
+            assert np.frombuffer(token_ids(text, path), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, text
+
+
+@needs_tokenizers
+def test_words_met_again_and_again_are_encoded_once(monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED", 30)
+    encoder, encoded = tokens._Encoder(tokenizer_path("word_bpe_49k.json")), []
+    tokenize = encoder.later.tokenize
+    encoder.later.tokenize = lambda word: encoded.append(word) or tokenize(word)
+    for i in range(200):
+        encoder.ids(f"x often {chr(97 + i % 26)}{chr(97 + i // 26)}")
+    assert len(encoded) > 200
+    assert sum("often" in word for word in encoded) == 1
+
+
 @needs_tokenizers
 def test_packed_pieces_cover_every_token_once(spark):
     path = tokenizer_path("byte_bpe_50k.json")
