@@ -38,6 +38,8 @@ IDENTITY_TERMS = (
 _IS_LETTER = np.isin(np.arange(256), np.frombuffer(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz'", np.uint8)) | (np.arange(256) >= 128)
 
 
+#: Sums over texts are counted in units of 1 / UNIT.
+UNIT = 2.0**24
 #: Bytes of a longer word's beginning, which is a feature of its own: inflected forms share it.
 STEM = 6
 
@@ -90,13 +92,6 @@ class ToxicityModel:
         return scored(text)
 
 
-def sample_labels(labels: DataFrame, max_rows: int = 30_000) -> DataFrame:
-    """About ``max_rows`` of ``labels`` (doc_id and others), drawn by a hash of the id: few enough to broadcast, so that
-    taking their texts moves no other text."""
-    share = min(1.0, max_rows / max(1, labels.count()))
-    return F.broadcast(labels.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < 1_000_003 * share))
-
-
 def _word_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The distinct word and stem codes of each text."""
     for b in batches:
@@ -123,13 +118,13 @@ def telling_words(texts: DataFrame, least: int, evidence: float) -> np.ndarray:
 
 
 def train(labelled: DataFrame, least: int = 3, evidence: float = 20.0, ridge: float = 0.3, fairness: float = 10.0) -> ToxicityModel:
-    """Fit the classifier to ``labelled`` (text, toxic 0 or 1), a sample that ``sample_labels`` has bounded.
+    """Fit the classifier to all of ``labelled`` (text, toxic 0 or 1).
 
-    Texts are turned into word codes once, and every step reads those. ``fairness`` is the weight of the penalty on score
+    Texts are turned into word codes once, and every step reads the known ones. ``fairness`` is the weight of the penalty on score
     changes under swapped identity terms."""
     used = labelled.filter("toxic is not null and text is not null").select(F.xxhash64("text").alias("key"), F.col("toxic").cast("int").alias("toxic"), "text")
-    coded = used.mapInArrow(_word_codes, "key long, toxic int, codes array<long>")
-    texts = cut_lineage(coded.groupBy("key").agg(F.max("toxic").alias("toxic"), F.first("codes").alias("codes")), "labelled-words")
+    distinct = used.groupBy("key").agg(F.max("toxic").alias("toxic"), F.first("text").alias("text"))
+    texts = cut_lineage(distinct.mapInArrow(_word_codes, "key long, toxic int, codes array<long>"), "labelled-words")
     if texts.isEmpty():
         return ToxicityModel(np.empty(0, np.uint64), np.empty(0), 0.0)
     terms, swaps, stems = _identity()
@@ -142,35 +137,75 @@ def train(labelled: DataFrame, least: int = 3, evidence: float = 20.0, ridge: fl
             row, word = _present(codes.flatten().to_numpy().view(np.uint64), text, known)
             yield pa.RecordBatch.from_arrays([b.column("toxic"), pa.ListArray.from_arrays(np.searchsorted(row, np.arange(len(b) + 1)).astype(np.int32), pa.array(word.astype(np.int32)))], ["toxic", "words"])
 
-    rows = texts.orderBy("key").mapInArrow(placed, "toxic int, words array<int>").toArrow()
+    rows = cut_lineage(texts.mapInArrow(placed, "toxic int, words array<int>"), "labelled-places")
     swapped = np.arange(len(known))
     swapped[np.searchsorted(known, terms)] = np.searchsorted(known, swaps)
     return _fit(known, rows, swapped, ridge, fairness)
 
 
-def _matrix(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    lists = lists.combine_chunks()
-    return np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy()), lists.flatten().to_numpy()
-
-
-def _fit(known: np.ndarray, rows: pa.Table, swapped: np.ndarray, ridge: float, fairness: float, steps: int = 400) -> ToxicityModel:
-    """Minimise log loss + ridge * |w|^2 + fairness * (score change under the swap)^2 by Adam. ``swapped``
-    has the place of the word that stands for each known one in the counterfactuals."""
-    y = rows["toxic"].to_numpy()
-    n, m = len(y), len(known)
-    row, word = _matrix(rows["words"])
-    swap_row, swap_word = np.divmod(np.unique(row * m + swapped[word]), m)
-    w, bias = np.zeros(m), float(np.log((y.sum() + 0.5) / (n - y.sum() + 0.5)))
-    first, second = np.zeros((2, m + 1))
-    for step in range(1, steps + 1):
-        plain = np.bincount(row, w[word], minlength=n)
-        change = plain - np.bincount(swap_row, w[swap_word], minlength=n)
-        miss = 1 / (1 + np.exp(-plain - bias)) - y
-        slope = np.bincount(word, (miss + 2 * fairness * change)[row], minlength=m)
-        slope -= np.bincount(swap_word, 2 * fairness * change[swap_row], minlength=m)
-        slope = np.append(slope + 2 * ridge * w, miss.sum()) / n
-        first = 0.9 * first + 0.1 * slope
-        second = 0.99 * second + 0.01 * slope**2
-        move = 0.1 * (1 - step / (steps + 1)) * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-9)
-        w, bias = w - move[:-1], bias - float(move[-1])
-    return ToxicityModel(known, w, bias)
+def _slopes(rows: DataFrame, x: np.ndarray, swapped: np.ndarray, fairness: float) -> tuple[float, np.ndarray, np.ndarray]:
+    """Over all texts, at ``x`` (the weights, then the bias): log loss + fairness * (score change under the swap)^2, its slope,
+    and its curvature along each weight. Texts add whole multiples of 1 / UNIT, so their order doesn't matter."""
+    m = len(swapped)
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slope, curve = np.zeros((2, m + 2), np.int64)
+        for b in batches:
+            n, word = len(b), b.column("words").flatten().to_numpy()
+            text = np.repeat(np.arange(n), b.column("words").value_lengths().to_numpy())
+            toxic = b.column("toxic").to_numpy()
+            logit = np.bincount(text, x[word], minlength=n) + x[m]
+            change = np.bincount(text, x[word] - x[swapped[word]], minlength=n)
+            chance = np.exp(-np.logaddexp(0, -logit))
+            loss = np.logaddexp(0, logit) - toxic * logit + fairness * change**2
+            miss, pull, spread, loss = (np.rint(v * UNIT) for v in (chance - toxic, 2 * fairness * change, chance * (1 - chance), loss))
+            slope[:m] += (np.bincount(word, (miss + pull)[text], minlength=m) - np.bincount(swapped[word], pull[text], minlength=m)).astype(np.int64)
+            slope[m:] += int(miss.sum()), int(loss.sum())
+            terms = word[swapped[word] != word]
+            both = np.bincount(terms, minlength=m) + np.bincount(swapped[terms], minlength=m)
+            curve[:m] += (np.bincount(word, spread[text], minlength=m) + np.rint(2 * fairness * UNIT) * both).astype(np.int64)
+            curve[m] += int(spread.sum())
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(m + 2)), pa.array(slope), pa.array(curve)], ["place", "slope", "curve"])
+
+    sums = rows.mapInArrow(summed, "place long, slope long, curve long").groupBy("place").agg(F.sum("slope").alias("slope"), F.sum("curve").alias("curve")).toArrow().sort_by("place")
+    slope, curve = (sums[c].to_numpy() / UNIT for c in ("slope", "curve"))
+    return float(slope[-1]), slope[:-1], curve[:-1]
+
+
+def _fit(known: np.ndarray, rows: DataFrame, swapped: np.ndarray, ridge: float, fairness: float, steps: int = 100) -> ToxicityModel:
+    """Minimise log loss + ridge * |w|^2 + fairness * (score change under the swap)^2 by L-BFGS, until each weight's slope is
+    within a hundredth of its standard error. Every step is a pass over ``rows`` (toxic, words), of which only sums by word come back.
+    ``swapped`` has the place of the word that stands for each known one in the counterfactuals."""
+    held = np.append(np.full(len(known), ridge), 0.0)
+
+    def at(x: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        loss, slope, curve = _slopes(rows, x, swapped, fairness)
+        return loss + float(held @ x**2), slope + 2 * held * x, np.maximum(curve + 2 * held, 1e-6)
+
+    toxic, n = rows.agg(F.sum("toxic"), F.count(F.lit(1))).first()
+    x = np.append(np.zeros(len(known)), np.log((toxic + 0.5) / (n - toxic + 0.5)))
+    loss, slope, curve = at(x)
+    moves: list[tuple[np.ndarray, np.ndarray]] = []
+    for _ in range(steps):
+        if np.abs(slope / np.sqrt(curve)).max() < 0.01:
+            break
+        way, shares = slope.copy(), []
+        for s, t in reversed(moves):
+            shares.append(s @ way / (s @ t))
+            way -= shares[-1] * t
+        way /= curve
+        if moves:
+            s, t = moves[-1]
+            way *= s @ t / (t @ (t / curve))
+        for (s, t), share in zip(moves, reversed(shares), strict=True):
+            way += s * (share - t @ way / (s @ t))
+        size = 1.0
+        while (new := at(x - size * way))[0] > loss - 1e-4 * size * (slope @ way) and size > 1e-3:
+            size /= 4
+        if new[0] >= loss:
+            break  # as low as the sums can tell
+        if -size * way @ (new[1] - slope) > 0:
+            moves = [*moves[-9:], (-size * way, new[1] - slope)]
+        x = x - size * way
+        loss, slope, curve = new
+    return ToxicityModel(known, x[:-1], float(x[-1]))

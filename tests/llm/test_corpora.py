@@ -3,15 +3,17 @@
 import math
 import os
 import random
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from isolake.llm import language_model, mixing, packing, similar_documents, token_files, tokens, toxicity
+from isolake.llm import language_model, mixing, packing, queries, similar_documents, token_files, tokens, toxicity
 from isolake.llm.tokens import token_ids, tokenizer_path
 
 TEXTS = [None, "", " ", "a  b ", "\n\n x\n", "it's Don't 's", "É É a", "İ! I", "one\ntwo three, four.", "😀 <|endoftext|>", "a <|endoftext|> b", "a<|startoftext|>", "word " * 3000]
@@ -282,3 +284,13 @@ def test_swapped_terms_keep_neutral_mentions_clean(spark):
     plain, fair = scores(0.0), scores(10.0)
     assert abs(fair[0] - fair[1]) < abs(plain[0] - plain[1]) and fair[0] < 0.3 < 0.5 < fair[2]
     assert [r[0] for r in _docs(spark, ["a"]).select(toxicity.train(df.limit(0)).score(F.col("text"))).collect()] == [0.5]
+
+
+def test_toxicity_learns_from_every_label(spark, tmp_path):
+    ids = range(60_000)
+    learned = [i for i in ids if zlib.crc32(str(i).encode()) % 4 != 2]
+    insults = {i: "zorp" + chr(97 + k // 3) for k, i in enumerate(learned[::700][:60])}  # made up for the test, each in three texts
+    pq.write_table(pa.table({"doc_id": ids, "text": [f"{insults.get(i, 'fine')} {i}" for i in ids]}), tmp_path / "documents.parquet")
+    pq.write_table(pa.table({"doc_id": ids, "toxic": [int(i in insults) for i in ids]}), tmp_path / "labels.parquet")
+    scores = {r.doc_id: r.score for r in queries.toxicity_scores(spark, str(tmp_path)).filter(F.col("doc_id").isin([*insults, 1])).collect()}
+    assert min(scores[i] for i in insults) > 10 * scores[next(i for i in scores if i not in insults)]
